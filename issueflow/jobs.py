@@ -28,6 +28,8 @@ from issueflow.sources import catalog as cat
 from issueflow.sources import issues as src
 from issueflow.sources import state
 from issueflow.sources import users as usr
+from issueflow.sources.catalog import LISTED_KEYS_CTE
+from issueflow.sources.issues import FIRST_VALID_FETCH_CTE
 from issueflow.sources.tables import read_table
 
 DEFAULT_PROJECT = "CORE"
@@ -141,6 +143,22 @@ def listing_gaps(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+LISTING_GAPS_SQL = f"""
+WITH {FIRST_VALID_FETCH_CTE}, {LISTED_KEYS_CTE},
+runs AS (SELECT run_id, arg_min(project, page_id) AS project, arg_min(total, page_id) AS total
+         FROM search_pages GROUP BY run_id),
+keys AS (SELECT DISTINCT run_id, key FROM listed),
+counts AS (
+  SELECT run_id, count(*) AS n_listed, count(*) FILTER (WHERE key IN (SELECT key FROM issues)) AS n_fetched
+  FROM keys GROUP BY run_id
+)
+SELECT runs.run_id, runs.project, runs.total,
+       CAST(coalesce(n_listed, 0) AS BIGINT) AS n_listed, CAST(coalesce(n_fetched, 0) AS BIGINT) AS n_fetched,
+       CAST(coalesce(n_listed, 0) - coalesce(n_fetched, 0) AS BIGINT) AS n_missing,
+       CAST(runs.total - coalesce(n_fetched, 0) AS BIGINT) AS shortfall
+FROM runs LEFT JOIN counts ON counts.run_id = runs.run_id"""
+
+
 def project_issue_fields(spark: SparkSession, root: str) -> DataFrame:
     accepted, _ = iss.project_issue_fields(_ctx(spark, root).issues)
     return accepted

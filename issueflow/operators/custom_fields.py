@@ -15,6 +15,8 @@ from issueflow.config import ExportConfig
 from issueflow.functions.datetime import format_tracker_datetime
 from issueflow.functions.json import compact, is_truthy, json_type, quote, string_value
 from issueflow.operators.lookups import Lookup
+from issueflow.sources.catalog import allowed_fields_sql
+from issueflow.sources.issues import FIRST_VALID_FETCH_CTE
 
 
 def unpivot_custom_fields(issues: DataFrame) -> DataFrame:
@@ -163,3 +165,46 @@ def field_usage_profile(attached: DataFrame, allowed: DataFrame) -> DataFrame:
         F.coalesce("n_issues", F.lit(0)).cast("bigint").alias("n_issues"),
         F.coalesce("n_projects", F.lit(0)).cast("bigint").alias("n_projects"),
     )
+
+
+# Reference SQL (DuckDB dialect).
+
+_TRUTHY = """NOT (
+  json_type(v) = 'NULL'
+  OR (json_type(v) = 'BOOLEAN' AND trim(v) = 'false')
+  OR (json_type(v) IN ('BIGINT', 'UBIGINT', 'DOUBLE', 'HUGEINT') AND TRY_CAST(trim(v) AS DOUBLE) = 0)
+  OR (json_type(v) = 'VARCHAR' AND json_extract_string(v, '$') = '')
+  OR (json_type(v) = 'ARRAY' AND json_array_length(v) = 0)
+  OR (json_type(v) = 'OBJECT' AND len(json_keys(v)) = 0)
+)"""
+
+UNPIVOTED_VALUES_CTE = f"""
+{FIRST_VALID_FETCH_CTE},
+members AS (
+  SELECT key, unnest(map_keys(fields)) AS field_id, unnest(map_values(fields)) AS v,
+         unnest(generate_series(0, CAST(cardinality(fields) AS BIGINT) - 1)) AS pos
+  FROM issues WHERE cardinality(fields) > 0
+),
+unpivoted AS (
+  SELECT key, CAST(pos AS INTEGER) AS pos, field_id, v AS value_json FROM members
+  WHERE starts_with(field_id, 'customfield_') AND {_TRUTHY}
+)"""
+
+UNPIVOTED_VALUES_SQL = f"WITH {UNPIVOTED_VALUES_CTE} SELECT key, pos, field_id, value_json FROM unpivoted"
+
+
+def attached_values_sql(cfg: ExportConfig) -> str:
+    return f"""WITH {UNPIVOTED_VALUES_CTE}, allowed AS ({allowed_fields_sql(cfg)})
+SELECT u.key, u.field_id, u.pos, a.field_name, a.field_type
+FROM unpivoted u JOIN allowed a ON a.field_id = u.field_id"""
+
+
+def field_usage_sql(cfg: ExportConfig) -> str:
+    return f"""WITH {UNPIVOTED_VALUES_CTE}, allowed AS ({allowed_fields_sql(cfg)}),
+usage AS (
+  SELECT field_id, count(DISTINCT key) AS n_issues, count(DISTINCT split_part(key, '-', 1)) AS n_projects
+  FROM unpivoted GROUP BY field_id
+)
+SELECT a.field_id, a.field_name, a.field_type,
+       CAST(coalesce(n_issues, 0) AS BIGINT) AS n_issues, CAST(coalesce(n_projects, 0) AS BIGINT) AS n_projects
+FROM allowed a LEFT JOIN usage USING (field_id)"""

@@ -13,6 +13,8 @@ from issueflow import schemas
 from issueflow.functions.json import is_present, member, string_value
 from issueflow.functions.keys import key_number, key_project
 from issueflow.operators.numbering import dense_positions
+from issueflow.sources.catalog import LISTED_KEYS_CTE
+from issueflow.sources.issues import FIRST_VALID_FETCH_CTE
 
 REQUIRED_MEMBERS = ("status", "issuetype", "created", "updated")
 
@@ -202,3 +204,72 @@ def raw_history_items(issues: DataFrame) -> DataFrame:
         F.col("i.to").alias("to"),
         F.col("i.toString").alias("toString"),
     )
+
+
+# Reference SQL (DuckDB dialect) for the default project.
+
+
+_NUMBER_SQL = "CASE WHEN position('-' IN key) > 0 THEN TRY_CAST(substr(key, position('-' IN key) + 1) AS BIGINT) END"
+
+
+def project_issues_sql(project_key: str) -> str:
+    return f"""
+WITH {FIRST_VALID_FETCH_CTE}
+SELECT key, {_NUMBER_SQL} AS number FROM issues WHERE split_part(key, '-', 1) = '{project_key}'"""
+
+
+def ordered_issues_sql(project_key: str, start_at: int = 0, max_results: int | None = None) -> str:
+    upper = "" if max_results is None else f" AND pos <= {start_at + max_results}"
+    return f"""
+WITH {FIRST_VALID_FETCH_CTE},
+seeds AS (SELECT key, {_NUMBER_SQL} AS number FROM issues WHERE split_part(key, '-', 1) = '{project_key}'),
+ordered AS (SELECT row_number() OVER (ORDER BY number DESC NULLS LAST, key) AS pos, key FROM seeds)
+SELECT pos, key FROM ordered WHERE pos > {start_at}{upper}"""
+
+
+HYDRATED_KEYS_SQL = f"""
+WITH {FIRST_VALID_FETCH_CTE}, {LISTED_KEYS_CTE}
+SELECT listed.run_id, listed.rank, listed.key, issues.seq FROM listed JOIN issues ON issues.key = listed.key"""
+
+_NAMES = "coalesce(list_transform(from_json({m}, '[{{\"name\":\"VARCHAR\"}}]'), lambda e: e.name), CAST([] AS VARCHAR[]))"
+
+PLUCKED_NAMES_SQL = f"""
+WITH {FIRST_VALID_FETCH_CTE}
+SELECT key,
+  {_NAMES.format(m="fields['versions']")} AS versions_names,
+  {_NAMES.format(m="fields['fixVersions']")} AS fix_versions_names,
+  {_NAMES.format(m="fields['components']")} AS component_names
+FROM issues"""
+
+
+def _text_sql(m: str, absent: str) -> str:
+    return (
+        f"CASE WHEN {m} IS NULL THEN {absent} WHEN trim({m}) = 'null' THEN NULL "
+        f"ELSE json_extract_string({m}, '$') END"
+    )
+
+
+SYSTEM_FIELDS_SQL = f"""
+WITH {FIRST_VALID_FETCH_CTE},
+projected AS (
+  SELECT key,
+    json_extract_string(fields['priority'], '$.name') AS priority,
+    {_text_sql("fields['description']", "''")} AS description,
+    json_extract_string(fields['status'], '$.name') AS status,
+    CASE WHEN fields['labels'] IS NULL THEN CAST([] AS VARCHAR[])
+         WHEN trim(fields['labels']) = 'null' THEN NULL
+         ELSE from_json(fields['labels'], '["VARCHAR"]') END AS labels,
+    json_extract_string(fields['issuetype'], '$.name') AS issueType,
+    json_extract_string(fields['resolution'], '$.name') AS resolution,
+    {_text_sql("fields['created']", "NULL")} AS created,
+    {_text_sql("fields['updated']", "NULL")} AS updated,
+    {_text_sql("fields['resolutiondate']", "NULL")} AS resolutiondate,
+    {_text_sql("fields['duedate']", "NULL")} AS duedate,
+    {_NAMES.format(m="fields['versions']")} AS affectedVersions,
+    {_text_sql("fields['summary']", "''")} AS summary,
+    {_NAMES.format(m="fields['fixVersions']")} AS fixedVersions,
+    {_NAMES.format(m="fields['components']")} AS components
+  FROM issues
+)
+SELECT * FROM projected
+WHERE status IS NOT NULL AND issueType IS NOT NULL AND created IS NOT NULL AND updated IS NOT NULL"""

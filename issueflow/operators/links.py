@@ -17,6 +17,7 @@ from issueflow.functions.json import member
 from issueflow.functions.keys import key_number, key_project
 from issueflow.operators.numbering import dense_positions
 from issueflow.session import cut_lineage
+from issueflow.sources.issues import FIRST_VALID_FETCH_CTE
 
 
 def extract_links(issues: DataFrame) -> DataFrame:
@@ -174,3 +175,134 @@ def dangling_links(links: DataFrame, ids: DataFrame, ledger_keys: DataFrame) ->
         "name",
         F.when(F.col("in_ledger"), F.lit("ledger")).otherwise(F.lit("missing")).alias("reason"),
     )
+
+
+# Reference SQL (DuckDB dialect). The closure is a bounded recursive walk
+# (a shortest path never has more edges than there are issues) followed by
+# the least hop per key.
+
+_LINKS_TYPE = '[{"type":{"name":"VARCHAR"},"inwardIssue":{"key":"VARCHAR"},"outwardIssue":{"key":"VARCHAR"}}]'
+
+EXTRACTED_LINKS_CTE = f"""
+{FIRST_VALID_FETCH_CTE},
+parsed AS (
+  SELECT key AS owner_key, from_json(fields['issuelinks'], '{_LINKS_TYPE}') AS ls FROM issues
+),
+entries AS (
+  SELECT owner_key, unnest(ls) AS e, unnest(generate_series(0, CAST(len(ls) AS BIGINT) - 1)) AS pos FROM parsed WHERE len(ls) > 0
+),
+links AS (
+  SELECT owner_key, CAST(pos AS INTEGER) AS pos,
+         CASE WHEN e.inwardIssue IS NOT NULL THEN e.inwardIssue.key ELSE e.outwardIssue.key END AS other_key,
+         e.type.name AS name
+  FROM entries
+),
+extracted AS (SELECT * FROM links WHERE other_key IS NOT NULL)"""
+
+EXTRACTED_LINKS_SQL = f"WITH {EXTRACTED_LINKS_CTE} SELECT owner_key, pos, other_key, name FROM extracted"
+
+UNLISTED_ISSUES_SQL = f"""
+WITH {FIRST_VALID_FETCH_CTE}
+SELECT key FROM issues WHERE key NOT IN (SELECT line FROM ledger_lines)"""
+
+
+def closure_cte(project_keys: list[str] | None = None) -> str:
+    """CTEs ending in `members(export, key, hop, project, number, external_id)`."""
+    if project_keys is None:
+        seed_filter = "split_part(key, '-', 1) IN (SELECT key FROM projects WHERE http_status = 200)"
+    else:
+        seed_filter = "split_part(key, '-', 1) IN (" + ", ".join(f"'{k}'" for k in project_keys) + ")"
+    return f"""
+{EXTRACTED_LINKS_CTE},
+remaining AS (SELECT key FROM issues WHERE key NOT IN (SELECT line FROM ledger_lines)),
+edges AS (
+  SELECT DISTINCT owner_key, other_key FROM extracted
+  WHERE owner_key IN (SELECT key FROM remaining) AND other_key IN (SELECT key FROM remaining)
+),
+walk(export, key, hop) AS (
+  SELECT split_part(key, '-', 1), key, 0 FROM remaining WHERE {seed_filter}
+  UNION
+  SELECT w.export, e.other_key, w.hop + 1 FROM walk w JOIN edges e ON e.owner_key = w.key
+  WHERE w.hop < (SELECT count(*) FROM remaining)
+),
+closure AS (SELECT export, key, CAST(min(hop) AS INTEGER) AS hop FROM walk GROUP BY export, key),
+members AS (
+  SELECT export, key, hop, split_part(key, '-', 1) AS project,
+         CASE WHEN position('-' IN key) > 0 THEN TRY_CAST(substr(key, position('-' IN key) + 1) AS BIGINT) END AS number,
+         row_number() OVER (
+           PARTITION BY export ORDER BY hop, split_part(key, '-', 1),
+           CASE WHEN position('-' IN key) > 0 THEN TRY_CAST(substr(key, position('-' IN key) + 1) AS BIGINT) END DESC NULLS LAST,
+           key
+         ) AS external_id
+  FROM closure
+),
+resolved AS (
+  SELECT m.export, x.owner_key, x.pos, m.external_id AS owner_id, o.external_id AS other_id, x.name
+  FROM extracted x JOIN members m ON m.key = x.owner_key
+  JOIN members o ON o.export = m.export AND o.key = x.other_key
+),
+deduped AS (
+  SELECT export, least(owner_id, other_id) AS source, greatest(owner_id, other_id) AS destination,
+         arg_min(name, (owner_id, pos)) AS name
+  FROM resolved GROUP BY export, least(owner_id, other_id), greatest(owner_id, other_id)
+)"""
+
+
+def closure_sql(project_key: str) -> str:
+    return f"WITH RECURSIVE {closure_cte([project_key])} SELECT key, hop FROM members"
+
+
+def external_ids_sql(project_key: str) -> str:
+    return f"WITH RECURSIVE {closure_cte([project_key])} SELECT key, hop, external_id FROM members"
+
+
+def membership_sql(project_key: str) -> str:
+    return (
+        f"WITH RECURSIVE {closure_cte([project_key])} SELECT export, key, hop, external_id, hop = 0 AS seed, project "
+        "FROM members"
+    )
+
+
+def resolved_links_sql(project_key: str) -> str:
+    return f"WITH RECURSIVE {closure_cte([project_key])} SELECT owner_key, pos, owner_id, other_id, name FROM resolved"
+
+
+def deduped_links_sql(project_key: str) -> str:
+    return (
+        f"WITH RECURSIVE {closure_cte([project_key])} SELECT CAST(source AS VARCHAR) AS sourceId, "
+        "CAST(destination AS VARCHAR) AS destinationId, name FROM deduped"
+    )
+
+
+def numbered_links_sql(project_key: str) -> str:
+    return (
+        f"WITH RECURSIVE {closure_cte([project_key])} SELECT export, "
+        "row_number() OVER (PARTITION BY export ORDER BY source, destination) AS pos, name, "
+        "CAST(source AS VARCHAR) AS sourceId, CAST(destination AS VARCHAR) AS destinationId FROM deduped"
+    )
+
+
+def dangling_links_sql(project_key: str) -> str:
+    return f"""WITH RECURSIVE {closure_cte([project_key])}
+SELECT x.owner_key, x.pos, x.other_key, x.name,
+       CASE WHEN x.other_key IN (SELECT line FROM ledger_lines) THEN 'ledger' ELSE 'missing' END AS reason
+FROM extracted x JOIN members m ON m.key = x.owner_key
+WHERE x.other_key NOT IN (SELECT key FROM members WHERE export = m.export)"""
+
+
+EXPORT_PLAN_BY_PROJECT_SQL = f"""WITH RECURSIVE {closure_cte(None)},
+docs AS (SELECT key AS export FROM projects WHERE http_status = 200),
+hops AS (
+  SELECT export, sum(CASE WHEN hop = 0 THEN 1 ELSE 0 END) AS n_seeds,
+         sum(CASE WHEN hop = 1 THEN 1 ELSE 0 END) AS n_hop1,
+         sum(CASE WHEN hop = 2 THEN 1 ELSE 0 END) AS n_hop2,
+         sum(CASE WHEN hop >= 3 THEN 1 ELSE 0 END) AS n_deeper,
+         max(hop) AS max_hop
+  FROM members GROUP BY export
+),
+nl AS (SELECT export, count(*) AS n_links FROM deduped GROUP BY export)
+SELECT docs.export,
+       CAST(coalesce(n_seeds, 0) AS BIGINT) AS n_seeds, CAST(coalesce(n_hop1, 0) AS BIGINT) AS n_hop1,
+       CAST(coalesce(n_hop2, 0) AS BIGINT) AS n_hop2, CAST(coalesce(n_deeper, 0) AS BIGINT) AS n_deeper,
+       CAST(max_hop AS INTEGER) AS max_hop, CAST(coalesce(n_links, 0) AS BIGINT) AS n_links
+FROM docs LEFT JOIN hops ON hops.export = docs.export LEFT JOIN nl ON nl.export = docs.export"""

@@ -67,3 +67,40 @@ def latest_runs(pages: DataFrame) -> DataFrame:
     return pages.groupBy("project").agg(F.max("run_id").alias("run_id"))
 
 
+
+
+# Reference SQL (DuckDB dialect) for the scans above.
+
+SCAN_FIELD_CATALOG_SQL = "SELECT id, name, schema.custom AS custom_type FROM field_catalog"
+
+
+def allowed_fields_sql(cfg: ExportConfig) -> str:
+    """Reference SQL of allowed_fields for a configuration."""
+    types = ", ".join("'" + t.replace("'", "''") + "'" for t in cfg.allowed_types)
+    return (
+        "SELECT id AS field_id, name AS field_name, schema.custom AS field_type "
+        f"FROM field_catalog WHERE schema.custom IN ({types})"
+    )
+
+
+SCAN_PROJECTS_SQL = """
+SELECT key, json_extract_string(doc, '$.name') AS name, json_extract_string(doc, '$.key') AS doc_key,
+       CAST(len(json_keys(doc)) AS INTEGER) AS n_members
+FROM projects WHERE http_status = 200"""
+
+LISTED_KEYS_CTE = """
+kept AS (
+  SELECT run_id, startAt, arg_min(project, page_id) AS project, arg_min(issues, page_id) AS issues
+  FROM search_pages GROUP BY run_id, startAt
+),
+totals AS (SELECT run_id, arg_min(total, page_id) AS total FROM search_pages GROUP BY run_id),
+entries AS (
+  SELECT run_id, project, startAt, unnest(issues) AS e, unnest(generate_series(0, CAST(len(issues) AS BIGINT) - 1)) AS p
+  FROM kept WHERE len(issues) > 0
+),
+listed AS (
+  SELECT entries.run_id, project, startAt + p AS rank, e.key AS key, total
+  FROM entries JOIN totals ON totals.run_id = entries.run_id
+)"""
+
+LISTED_KEYS_SQL = f"WITH {LISTED_KEYS_CTE} SELECT run_id, project, rank, key, total FROM listed"

@@ -118,3 +118,44 @@ def refetch_candidates(fetches: DataFrame) -> DataFrame:
             F.col("last.fetched_at").alias("last_fetched_at"),
         )
     )
+
+
+# Reference SQL (DuckDB dialect) over the landed tables, registered as views
+# under their table names. Used to check the operators above.
+
+VALID_FETCH_SQL = "http_status = 200 AND fields IS NOT NULL AND corrupt_record IS NULL"
+
+FIRST_VALID_FETCH_CTE = f"""
+valid AS (SELECT * FROM issue_fetches WHERE {VALID_FETCH_SQL}),
+first_seq AS (SELECT key, min(seq) AS seq, count(*) AS n_valid FROM valid GROUP BY key),
+issues AS (
+  SELECT f.key, f.seq, f.n_valid, any_value(v.fetched_at) AS fetched_at, any_value(v.fields) AS fields
+  FROM first_seq f JOIN valid v ON v.key = f.key AND v.seq = f.seq
+  GROUP BY f.key, f.seq, f.n_valid
+)"""
+
+SCAN_ISSUES_SQL = """
+SELECT seq, http_status, key, fetched_at, corrupt_record,
+       CAST(CASE WHEN fields IS NULL THEN NULL ELSE cardinality(fields) END AS INTEGER) AS n_members,
+       changelog IS NOT NULL AS has_changelog
+FROM issue_fetches"""
+
+REJECTED_FETCHES_SQL = f"""
+SELECT seq, key, http_status,
+       CASE WHEN corrupt_record IS NOT NULL THEN 'corrupt'
+            WHEN http_status <> 200 THEN 'http_' || CAST(http_status AS VARCHAR)
+            ELSE 'empty' END AS reason
+FROM issue_fetches WHERE NOT ({VALID_FETCH_SQL})"""
+
+FIRST_VALID_FETCH_SQL = f"""
+WITH {FIRST_VALID_FETCH_CTE}
+SELECT key, seq, fetched_at, n_valid,
+       CASE WHEN fields['summary'] IS NULL OR trim(fields['summary']) = 'null' THEN NULL
+            ELSE json_extract_string(fields['summary'], '$') END AS summary
+FROM issues"""
+
+REFETCH_CANDIDATES_SQL = f"""
+SELECT key, count(DISTINCT seq) AS n_attempts,
+       arg_max(http_status, seq) AS last_status, arg_max(fetched_at, seq) AS last_fetched_at
+FROM issue_fetches GROUP BY key
+HAVING max(CASE WHEN {VALID_FETCH_SQL} THEN 1 ELSE 0 END) = 0"""

@@ -234,3 +234,25 @@ def migrate_state_files(
             )
         )
     )
+
+
+# Reference SQL (DuckDB dialect) for the line parsers above.
+
+_STRIPPED_PAIRS = """
+stripped AS (SELECT line_no, regexp_replace(line, '^\\s+|\\s+$', '', 'g') AS s FROM {table}),
+pairs AS (
+  SELECT line_no, split_part(s, ',', 1) AS k, substr(s, position(',' IN s) + 1) AS v
+  FROM stripped WHERE position(',' IN s) > 0
+)"""
+
+EXEMPTION_STATE_SQL = (
+    "WITH " + _STRIPPED_PAIRS.format(table="exemption_lines")
+    + " SELECT k AS user_key, arg_max(v, line_no) = 'True' AS exempt FROM pairs GROUP BY k"
+)
+
+ACCOUNT_STATE_SQL = (
+    "WITH " + _STRIPPED_PAIRS.format(table="account_lines")
+    + " SELECT k AS email, arg_max(v, line_no) AS account_id FROM pairs GROUP BY k"
+)
+
+LEDGER_KEYS_SQL = "SELECT DISTINCT line AS key FROM ledger_lines"

@@ -44,3 +44,22 @@ def first_account_match(searches: DataFrame) -> DataFrame:
     return searches.where(F.size("results") > 0).select(
         "email", F.col("results")[0]["accountId"].alias("account_id")
     )
+
+
+# Reference SQL (DuckDB dialect) with the default exempt group.
+
+SCAN_USERS_SQL = """
+SELECT accountId AS account_id, name, emailAddress AS email, http_status = 200 AS ok,
+       CASE WHEN http_status = 200
+            THEN coalesce(list_transform(groups.items, lambda g: g.name), CAST([] AS VARCHAR[])) END AS groups
+FROM user_profiles"""
+
+EXEMPT_USERS_SQL = """
+SELECT accountId AS account_id, name,
+       coalesce(http_status = 200
+                AND list_bool_or(list_transform(coalesce(groups.items, []), lambda g: g.name = 'tracker-administrators')),
+                false) AS exempt
+FROM user_profiles"""
+
+FIRST_ACCOUNT_MATCH_SQL = """
+SELECT email, results[1].accountId AS account_id FROM account_searches WHERE len(results) > 0"""
