@@ -2,9 +2,9 @@
 
 The closure is a breadth-first search written as a loop of joins. Each round
 joins the frontier to the edge table, keeps targets that are exportable
-issues and not yet visited, and checkpoints the result, so lineage stays
-short and a lost executor only recomputes one round. Rounds equal the graph
-depth from the seeds.
+issues and not yet visited, and writes the new level as a table in the
+checkpoint folder, so lineage stays short and a lost executor only
+recomputes one round. Rounds equal the graph depth from the seeds.
 """
 
 from __future__ import annotations
@@ -60,16 +60,20 @@ def link_closure(
     targets = cut_lineage(
         edges.select("owner_key", "other_key")
         .join(remaining_keys.select(F.col("key").alias("other_key")), "other_key", "left_semi")
-        .distinct()
+        .distinct(),
+        "edges",
     )
-    visited = cut_lineage(seeds.select("export", "key", F.lit(0).alias("hop")).distinct())
-    frontier = visited
+    frontier = cut_lineage(seeds.select("export", "key", F.lit(0).alias("hop")).distinct(), "hop")
+    levels = [frontier]
     hop = 0
     while True:
         if max_hops is not None and hop >= max_hops:
-            if frontier.limit(1).count() > 0:
+            if not frontier.isEmpty():
                 raise RuntimeError(f"link closure did not finish within {max_hops} rounds")
             break
+        visited = levels[0]
+        for level in levels[1:]:
+            visited = visited.unionByName(level)
         step = (
             frontier.select("export", F.col("key").alias("owner_key"))
             .join(targets, "owner_key")
@@ -78,13 +82,16 @@ def link_closure(
             .join(visited.select("export", "key"), ["export", "key"], "left_anti")
             .withColumn("hop", F.lit(hop + 1))
         )
-        step = cut_lineage(step)
-        if step.limit(1).count() == 0:
+        step = cut_lineage(step, "hop")
+        if step.isEmpty():
             break
-        visited = cut_lineage(visited.unionByName(step))
+        levels.append(step)
         frontier = step
         hop += 1
-    return visited
+    result = levels[0]
+    for level in levels[1:]:
+        result = result.unionByName(level)
+    return result
 
 
 def id_order():

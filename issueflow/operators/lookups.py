@@ -11,14 +11,14 @@ from issueflow.session import cut_lineage
 class Lookup:
     """A materialised lookup table with a known row count.
 
-    The table is checkpointed once (it is reused by many joins), counted, and
+    The table is written once (it is reused by many joins), counted, and
     broadcast only when it has at most max_rows rows. Larger tables are
     joined by shuffle; adaptive execution then splits skewed partitions of
     the large side.
     """
 
     def __init__(self, df: DataFrame, max_rows: int):
-        self.df = cut_lineage(df)
+        self.df = cut_lineage(df, "lookup")
         self.rows = self.df.count()
         self.max_rows = max_rows
 

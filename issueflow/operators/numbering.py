@@ -2,11 +2,13 @@
 
 A window partitioned by the group would put a whole export (possibly a third
 of all rows) into one task. Instead the rows are range-partitioned on
-(group, order) and checkpointed so the ranges are fixed. Each row's index
-inside its range comes from monotonically_increasing_id (consecutive within
-a partition), and a small table of per-range counts gives the offsets of the
-preceding ranges. Only that table, one row per (range, group), is joined
-back, by broadcast.
+(group, order) and sorted within each range; the range index and each row's
+index inside its range (monotonically_increasing_id is consecutive within a
+partition) are computed in that same task and written out, so they are fixed
+even if tasks are rerun. A small table of per-range counts then gives the
+offsets of the preceding ranges. Only that table, one row per (range, group)
+and so bounded by the number of ranges plus groups, is joined back, by
+broadcast.
 """
 
 from __future__ import annotations
@@ -34,11 +36,13 @@ def dense_positions(
     spark = df.sparkSession
     sort_cols = [F.col(c) for c in group_cols] + list(order_cols)
     n = num_ranges or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n, *sort_cols).sortWithinPartitions(*sort_cols)
-    fixed = cut_lineage(ranged)
-    local = fixed.withColumn("_rid", F.spark_partition_id()).withColumn(
-        "_idx", F.monotonically_increasing_id().bitwiseAND(F.lit(_LOW_BITS))
+    ranged = (
+        df.repartitionByRange(n, *sort_cols)
+        .sortWithinPartitions(*sort_cols)
+        .withColumn("_rid", F.spark_partition_id())
+        .withColumn("_idx", F.monotonically_increasing_id().bitwiseAND(F.lit(_LOW_BITS)))
     )
+    local = cut_lineage(ranged, "positions")
     counts = local.groupBy("_rid", *group_cols).agg(
         F.count(F.lit(1)).alias("_n"), F.min("_idx").alias("_first")
     )

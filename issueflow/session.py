@@ -39,11 +39,14 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{base}/issueflow/{name}-{uuid.uuid4().hex}"
 
 
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise a frame in the shared checkpoint folder and cut its lineage.
+def cut_lineage(df: DataFrame, name: str = "table") -> DataFrame:
+    """Write a frame as a Parquet table in the shared checkpoint folder and read it back.
 
-    Reliable checkpoints survive the loss of executors, unlike cached or
-    locally checkpointed blocks.
+    The written table survives the loss of executors (unlike cached or
+    locally checkpointed blocks), costs one job, and gives later stages a
+    short lineage: a file scan.
     """
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = scratch_path(spark, name)
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
