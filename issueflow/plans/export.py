@@ -16,7 +16,7 @@ files, so no key is lost or written twice.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -73,18 +73,75 @@ def plan_membership(ctx: ExportContext, exports: DataFrame, traverse_exported: b
     return cut_lineage(lk.assign_external_ids(closure, bases.select("export", "id_base")))
 
 
-@dataclass
 class ExportPlan:
-    """Everything an export run writes, computed but not yet written."""
+    """Everything an export run writes, computed but not yet written.
 
-    ctx: ExportContext
-    membership: DataFrame
-    scoped: ExportContext
-    sized: DataFrame
-    packed: DataFrame
-    links: DataFrame
-    dangling: DataFrame
-    documents: DataFrame
+    Each piece is built on first use and at most once, so a query that needs
+    only the links or the membership never serialises or packs records.
+    """
+
+    def __init__(self, ctx: ExportContext, documents: DataFrame, traverse_exported: bool = False):
+        self.ctx = ctx
+        self.documents = documents
+        self.traverse_exported = traverse_exported
+
+    @cached_property
+    def membership(self) -> DataFrame:
+        return plan_membership(self.ctx, self.documents.select("export"), self.traverse_exported)
+
+    @cached_property
+    def scoped(self) -> ExportContext:
+        return self.ctx.for_keys(self.membership)
+
+    @cached_property
+    def sized(self) -> DataFrame:
+        records = self.scoped.records.join(self.membership.select("export", "key", "external_id"), "key")
+        return cut_lineage(
+            records.select(
+                "export",
+                "key",
+                "external_id",
+                rec.record_size(F.col("external_id")).alias("size"),
+                rec.record_json(F.col("external_id")).alias("json"),
+            ),
+            "sized",
+        )
+
+    @cached_property
+    def packed(self) -> DataFrame:
+        cfg = self.ctx.cfg
+        bases = id_bases(self.ctx)
+        return cut_lineage(
+            batching.pack_batches(
+                self.sized.select("export", "external_id", "size"),
+                cfg.max_bytes,
+                cfg.pack_chunk,
+                bases.select("export", "batch_base"),
+            ),
+            "packed",
+        )
+
+    @cached_property
+    def _id_map(self) -> DataFrame:
+        earlier = self.ctx.state_ledger.where(F.col("external_id").isNotNull()).select("export", "key", "external_id")
+        return self.membership.select("export", "key", "external_id").unionByName(earlier)
+
+    @cached_property
+    def _owners(self) -> DataFrame:
+        return self.membership.select("export", F.col("key").alias("owner_key"))
+
+    @cached_property
+    def links(self) -> DataFrame:
+        resolved = lk.resolve_link_ids(self.scoped.links, self._id_map).join(
+            self._owners, ["export", "owner_key"], "left_semi"
+        )
+        return cut_lineage(lk.export_links(lk.dedupe_links(resolved)), "links")
+
+    @cached_property
+    def dangling(self) -> DataFrame:
+        return lk.dangling_links(self.scoped.links, self._id_map, self.ctx.ledger_keys).join(
+            self._owners, ["export", "owner_key"], "left_semi"
+        )
 
 
 def build_plan(
@@ -92,43 +149,12 @@ def build_plan(
 ) -> ExportPlan:
     """Plan exports for the given project keys (default: every project with a document)."""
     spark = ctx.spark
-    cfg = ctx.cfg
     documents = scan_projects(ctx.inputs.projects)
     if project_keys is not None:
         wanted = spark.createDataFrame([(k,) for k in project_keys], "export string")
         documents = documents.join(wanted, documents["key"] == wanted["export"], "left_semi")
     documents = documents.select(F.col("key").alias("export"), "doc")
-    membership = plan_membership(ctx, documents.select("export"), traverse_exported)
-    scoped = ctx.for_keys(membership)
-    records = scoped.records.join(membership.select("export", "key", "external_id"), "key")
-    sized = cut_lineage(
-        records.select(
-            "export",
-            "key",
-            "external_id",
-            rec.record_size(F.col("external_id")).alias("size"),
-            rec.record_json(F.col("external_id")).alias("json"),
-        )
-    )
-    bases = id_bases(ctx)
-    packed = cut_lineage(
-        batching.pack_batches(
-            sized.select("export", "external_id", "size"),
-            cfg.max_bytes,
-            cfg.pack_chunk,
-            bases.select("export", "batch_base"),
-        )
-    )
-    earlier = ctx.state_ledger.where(F.col("external_id").isNotNull()).select("export", "key", "external_id")
-    id_map = membership.select("export", "key", "external_id").unionByName(earlier)
-    held = scoped.links
-    owners = membership.select("export", F.col("key").alias("owner_key"))
-    resolved = lk.resolve_link_ids(held, id_map).join(owners, ["export", "owner_key"], "left_semi")
-    links = cut_lineage(lk.export_links(lk.dedupe_links(resolved)))
-    dangling = lk.dangling_links(held, id_map, ctx.ledger_keys).join(
-        owners, ["export", "owner_key"], "left_semi"
-    )
-    return ExportPlan(ctx, membership, scoped, sized, packed, links, dangling, documents)
+    return ExportPlan(ctx, documents, traverse_exported)
 
 
 def batch_table(plan: ExportPlan) -> DataFrame:
