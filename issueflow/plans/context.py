@@ -167,7 +167,9 @@ class ExportContext:
     # --- users --------------------------------------------------------
     @cached_property
     def refs(self) -> DataFrame:
-        return idn.user_references(self.issues, self.unwrapped, self.cfg)
+        """Every user reference, written once: resolving users and attaching the
+        identities both read it, and building it parses every issue's JSON."""
+        return cut_lineage(idn.user_references(self.issues, self.unwrapped, self.cfg), "refs")
 
     @cached_property
     def identities(self) -> Lookup:
