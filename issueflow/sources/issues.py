@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from issueflow.functions.json import is_present, member, string_value
@@ -58,43 +58,37 @@ def split_failed_responses(fetches: DataFrame) -> tuple[DataFrame, DataFrame]:
     return accepted, rejected
 
 
-def first_valid_fetches(fetches: DataFrame) -> DataFrame:
+def first_valid_fetches(fetches: DataFrame, carry: dict[str, Column] | None = None) -> DataFrame:
     """Per key, the valid fetch with the smallest seq; later edits are ignored.
 
     Implemented as an aggregation (min_by on seq) rather than a window so the
     map-side partial aggregate collapses repeated fetches of a hot key before
-    the shuffle. Columns: key, seq, fetched_at, fields, changelog, n_valid.
+    the shuffle. Columns: key, seq, then the carried columns (default
+    fetched_at, fields, changelog), then n_valid. Carrying fewer columns lets
+    the scan read fewer.
     """
+    if carry is None:
+        carry = {c: F.col(c) for c in ("fetched_at", "fields", "changelog")}
     valid = fetches.where(is_valid_fetch())
     return (
         valid.groupBy("key")
         .agg(
             F.min("seq").alias("seq"),
             F.count(F.lit(1)).alias("n_valid"),
-            F.min_by(F.struct("fetched_at", "fields", "changelog"), F.col("seq")).alias("doc"),
-        )
-        .select(
-            "key",
-            "seq",
-            F.col("doc.fetched_at").alias("fetched_at"),
-            F.col("doc.fields").alias("fields"),
-            F.col("doc.changelog").alias("changelog"),
-            "n_valid",
+            F.min_by(F.struct(*[c.alias(n) for n, c in carry.items()]), F.col("seq")).alias("doc"),
         )
+        .select("key", "seq", *[F.col(f"doc.{n}").alias(n) for n in carry], "n_valid")
     )
 
 
 def dedupe_issues(fetches: DataFrame) -> DataFrame:
     """One row per key with a valid fetch: key, seq, fetched_at, n_valid, summary."""
-    issues = first_valid_fetches(fetches)
     summary = member("fields", "summary")
-    return issues.select(
-        "key",
-        "seq",
-        "fetched_at",
-        "n_valid",
-        F.when(is_present(summary), string_value(summary)).alias("summary"),
+    issues = first_valid_fetches(
+        fetches,
+        {"fetched_at": F.col("fetched_at"), "summary": F.when(is_present(summary), string_value(summary))},
     )
+    return issues.select("key", "seq", "fetched_at", "n_valid", "summary")
 
 
 def refetch_candidates(fetches: DataFrame) -> DataFrame:
