@@ -4,7 +4,9 @@ The closure is a breadth-first search written as a loop of joins. Each round
 joins the frontier to the edge table, keeps targets that are exportable
 issues and not yet visited, and writes the new level as a table in the
 checkpoint folder, so lineage stays short and a lost executor only
-recomputes one round. Rounds equal the graph depth from the seeds.
+recomputes one round. Rounds equal the graph depth from the seeds. The edge
+table is written once bucketed by owner key, so a round shuffles only its
+frontier (or broadcasts it when small), never the edges.
 """
 
 from __future__ import annotations
@@ -16,7 +18,7 @@ from issueflow import schemas
 from issueflow.functions.json import member
 from issueflow.functions.keys import key_number, key_project
 from issueflow.operators.numbering import dense_positions
-from issueflow.session import cut_lineage
+from issueflow.session import bucketed_table, cut_lineage, drop_table
 from issueflow.sources.issues import FIRST_VALID_FETCH_CTE
 
 
@@ -57,37 +59,39 @@ def link_closure(
     least number of edges from a seed; issues outside remaining_keys are
     never visited, so they are not traversed either.
     """
-    targets = cut_lineage(
+    targets, targets_table = bucketed_table(
         edges.select("owner_key", "other_key")
         .join(remaining_keys.select(F.col("key").alias("other_key")), "other_key", "left_semi")
         .distinct(),
+        "owner_key",
         "edges",
     )
     frontier = cut_lineage(seeds.select("export", "key", F.lit(0).alias("hop")).distinct(), "hop")
     levels = [frontier]
     hop = 0
-    while True:
-        if max_hops is not None and hop >= max_hops:
-            if not frontier.isEmpty():
+    try:
+        while True:
+            visited = levels[0]
+            for level in levels[1:]:
+                visited = visited.unionByName(level)
+            step = (
+                frontier.select("export", F.col("key").alias("owner_key"))
+                .join(targets, "owner_key")
+                .select("export", F.col("other_key").alias("key"))
+                .distinct()
+                .join(visited.select("export", "key"), ["export", "key"], "left_anti")
+                .withColumn("hop", F.lit(hop + 1))
+            )
+            step = cut_lineage(step, "hop")
+            if step.isEmpty():
+                break
+            if max_hops is not None and hop + 1 > max_hops:
                 raise RuntimeError(f"link closure did not finish within {max_hops} rounds")
-            break
-        visited = levels[0]
-        for level in levels[1:]:
-            visited = visited.unionByName(level)
-        step = (
-            frontier.select("export", F.col("key").alias("owner_key"))
-            .join(targets, "owner_key")
-            .select("export", F.col("other_key").alias("key"))
-            .distinct()
-            .join(visited.select("export", "key"), ["export", "key"], "left_anti")
-            .withColumn("hop", F.lit(hop + 1))
-        )
-        step = cut_lineage(step, "hop")
-        if step.isEmpty():
-            break
-        levels.append(step)
-        frontier = step
-        hop += 1
+            levels.append(step)
+            frontier = step
+            hop += 1
+    finally:
+        drop_table(targets.sparkSession, targets_table)
     result = levels[0]
     for level in levels[1:]:
         result = result.unionByName(level)

@@ -50,3 +50,25 @@ def cut_lineage(df: DataFrame, name: str = "table") -> DataFrame:
     path = scratch_path(spark, name)
     df.write.mode("errorifexists").parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def bucketed_table(df: DataFrame, key: str, name: str = "bucketed") -> tuple[DataFrame, str]:
+    """Write a frame bucketed by `key` in the shared checkpoint folder; returns (frame, table name).
+
+    A table that is joined again and again on the same key (the edge table of
+    the link closure) is hashed into spark.sql.shuffle.partitions buckets
+    once; every later join on that key then shuffles only the other side.
+    The session catalog entry is external: drop_table() forgets it and
+    leaves the files to the checkpoint folder's lifecycle.
+    """
+    spark = df.sparkSession
+    path = scratch_path(spark, name)
+    table = f"issueflow_{name}_{uuid.uuid4().hex}"
+    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    df.repartition(n, key).write.bucketBy(n, key).sortBy(key).option("path", path).format("parquet").saveAsTable(table)
+    return spark.table(table), table
+
+
+def drop_table(spark: SparkSession, table: str) -> None:
+    """Forget a table that bucketed_table() registered in this run."""
+    spark.sql(f"DROP TABLE IF EXISTS `{table}`")

@@ -163,6 +163,8 @@ def test_link_closure_round_bound_raises(spark):
     seed_df = spark.createDataFrame([("A", "A-1")], "export string, key string")
     with pytest.raises(RuntimeError):
         lk.link_closure(remaining, edge_df, seed_df, max_hops=2)
+    exact = lk.link_closure(remaining, edge_df, seed_df, max_hops=5).collect()
+    assert len(exact) == 6
     got = lk.link_closure(remaining, edge_df, seed_df, max_hops=10).collect()
     assert sorted((r.key, r.hop) for r in got) == [(f"A-{i}", i - 1) for i in range(1, 7)]
 
