@@ -205,6 +205,20 @@ def record_json(external_id: Column) -> Column:
     return F.concat(head, F.lit('"customFieldValues":'), _custom_json(F.col("custom")), tail)
 
 
+_EMPTY_ID_MARK = ',"externalId":""'
+
+
+def with_external_id(json_with_empty_id: Column, digits: Column) -> Column:
+    """Record JSON written with an empty externalId, given its id's digits.
+
+    The key member comes first and a string member cannot hold an unescaped
+    quote, so the first ',"externalId":""' is the member itself.
+    """
+    head = F.substring_index(json_with_empty_id, _EMPTY_ID_MARK, 1)
+    tail = F.substr(json_with_empty_id, F.instr(json_with_empty_id, _EMPTY_ID_MARK) + F.lit(len(_EMPTY_ID_MARK)))
+    return F.concat(head, F.lit(',"externalId":"'), digits, F.lit('"'), tail)
+
+
 def flat_records(records: DataFrame) -> DataFrame:
     """The record summary: key, status, issueType, reporter, assignee and counts."""
     return records.select(

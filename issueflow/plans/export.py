@@ -95,14 +95,28 @@ class ExportPlan:
 
     @cached_property
     def sized(self) -> DataFrame:
-        records = self.scoped.records.join(self.membership.select("export", "key", "external_id"), "key")
+        """export, key, external_id, size, json of every export member.
+
+        A record differs between the exports holding it only in its id, so it
+        is serialised and measured once per key with an empty id; the id's
+        digits are then spliced in per export and added to the size.
+        """
+        per_key = cut_lineage(
+            self.scoped.records.select(
+                "key",
+                rec.record_size(F.lit("")).alias("size0"),
+                rec.record_json(F.lit("")).alias("json0"),
+            ),
+            "serialised",
+        )
+        digits = F.col("external_id").cast("string")
         return cut_lineage(
-            records.select(
+            per_key.join(self.membership.select("export", "key", "external_id"), "key").select(
                 "export",
                 "key",
                 "external_id",
-                rec.record_size(F.col("external_id")).alias("size"),
-                rec.record_json(F.col("external_id")).alias("json"),
+                (F.col("size0") + F.length(digits)).alias("size"),
+                rec.with_external_id(F.col("json0"), digits).alias("json"),
             ),
             "sized",
         )

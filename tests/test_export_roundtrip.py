@@ -92,3 +92,14 @@ def test_stream_exports_each_key_once(spark, root, one_run):
     assert sorted(i for _, i, _ in got) == list(range(1, len(got) + 1))
     again = _triples(jobs.export_incremental(spark, root, PROJECT, out_dir=out, state_dir=state))
     assert again == got
+
+
+def test_measured_sizes_equal_python_dump_of_written_issues(spark, root, one_run):
+    out, _, manifest, _ = one_run
+    measured = {r.key: r.size for r in jobs.measure_issue_sizes(spark, root, PROJECT).collect()}
+    dumped = {}
+    for row in manifest:
+        with open(os.path.join(out, row.file_name), encoding="utf-8") as fh:
+            for issue in json.load(fh)["issues"]:
+                dumped[issue["key"]] = len(json.dumps(issue).encode("utf-8"))
+    assert dumped == measured
