@@ -18,7 +18,7 @@ from issueflow import schemas
 from issueflow.functions.json import member
 from issueflow.functions.keys import key_number, key_project
 from issueflow.operators.numbering import dense_positions
-from issueflow.session import bucketed_table, cut_lineage, drop_table
+from issueflow.session import bucketed_table, cut_lineage, cut_lineage_counted, drop_table
 from issueflow.sources.issues import FIRST_VALID_FETCH_CTE
 
 
@@ -82,8 +82,8 @@ def link_closure(
                 .join(visited.select("export", "key"), ["export", "key"], "left_anti")
                 .withColumn("hop", F.lit(hop + 1))
             )
-            step = cut_lineage(step, "hop")
-            if step.isEmpty():
+            step, n_new = cut_lineage_counted(step, "hop")
+            if n_new == 0:
                 break
             if max_hops is not None and hop + 1 > max_hops:
                 raise RuntimeError(f"link closure did not finish within {max_hops} rounds")

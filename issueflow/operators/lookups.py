@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from issueflow.session import cut_lineage
+from issueflow.session import cut_lineage_counted
 
 
 class Lookup:
@@ -18,8 +18,7 @@ class Lookup:
     """
 
     def __init__(self, df: DataFrame, max_rows: int):
-        self.df = cut_lineage(df, "lookup")
-        self.rows = self.df.count()
+        self.df, self.rows = cut_lineage_counted(df, "lookup")
         self.max_rows = max_rows
 
     @property

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 # Settings an export job relies on. Adaptive execution re-plans joins at run
 # time, coalesces small shuffle partitions and splits skewed ones.
@@ -52,6 +53,16 @@ def cut_lineage(df: DataFrame, name: str = "table") -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+
+def cut_lineage_counted(df: DataFrame, name: str = "table") -> tuple[DataFrame, int]:
+    """cut_lineage() that also returns the row count, observed during the write
+    itself rather than by a second job over the written table."""
+    spark = df.sparkSession
+    path = scratch_path(spark, name)
+    obs = Observation(f"rows-{uuid.uuid4().hex}")
+    df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(path)
+    return spark.read.schema(df.schema).parquet(path), int(obs.get["rows"])
+
 def bucketed_table(df: DataFrame, key: str, name: str = "bucketed") -> tuple[DataFrame, str]:
     """Write a frame bucketed by `key` in the shared checkpoint folder; returns (frame, table name).
 
