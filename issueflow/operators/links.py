@@ -4,24 +4,21 @@ The closure is a breadth-first search written as a loop of joins. Each round
 joins the frontier to the edge table, keeps targets that are exportable
 issues and not yet visited, and writes the new level as a table in the
 checkpoint folder, so lineage stays short and a lost executor only
-recomputes one round. A round finds two levels, the next one and the one
-after it, in one job, so rounds are half the graph depth from the seeds. The edge
+recomputes one round. Rounds equal the graph depth from the seeds. The edge
 table is written once bucketed by owner key, so a round shuffles only its
 frontier (or broadcasts it when small), never the edges.
 """
 
 from __future__ import annotations
 
-import uuid
-
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from issueflow import schemas
 from issueflow.functions.json import member
 from issueflow.functions.keys import key_number, key_project
 from issueflow.operators.numbering import dense_positions
-from issueflow.session import bucketed_table, cut_lineage, drop_table, scratch_path
+from issueflow.session import bucketed_table, cut_lineage, cut_lineage_counted, drop_table
 from issueflow.sources.issues import FIRST_VALID_FETCH_CTE
 
 
@@ -72,36 +69,27 @@ def link_closure(
     frontier = cut_lineage(seeds.select("export", "key", F.lit(0).alias("hop")).distinct(), "hop")
     levels = [frontier]
     hop = 0
-
-    def neighbours(front: DataFrame) -> DataFrame:
-        return (
-            front.select("export", F.col("key").alias("owner_key"))
-            .join(targets, "owner_key")
-            .select("export", F.col("other_key").alias("key"))
-            .distinct()
-        )
-
     try:
         while True:
             visited = levels[0]
             for level in levels[1:]:
                 visited = visited.unionByName(level)
-            seen = visited.select("export", "key")
-            # Two levels per round: the next level, and the one after it.
-            near = neighbours(frontier).join(seen, ["export", "key"], "left_anti")
-            far = neighbours(near).join(seen, ["export", "key"], "left_anti").join(near, ["export", "key"], "left_anti")
-            step = near.withColumn("hop", F.lit(hop + 1)).unionByName(far.withColumn("hop", F.lit(hop + 2)))
-            step, n_near, n_far = _write_two_levels(step, hop + 1)
-            if n_near == 0:
+            step = (
+                frontier.select("export", F.col("key").alias("owner_key"))
+                .join(targets, "owner_key")
+                .select("export", F.col("other_key").alias("key"))
+                .distinct()
+                .join(visited.select("export", "key"), ["export", "key"], "left_anti")
+                .withColumn("hop", F.lit(hop + 1))
+            )
+            step, n_new = cut_lineage_counted(step, "hop")
+            if n_new == 0:
                 break
-            deepest = hop + (2 if n_far else 1)
-            if max_hops is not None and deepest > max_hops:
+            if max_hops is not None and hop + 1 > max_hops:
                 raise RuntimeError(f"link closure did not finish within {max_hops} rounds")
             levels.append(step)
-            if n_far == 0:
-                break
-            frontier = step.where(F.col("hop") == hop + 2)
-            hop += 2
+            frontier = step
+            hop += 1
     finally:
         drop_table(targets.sparkSession, targets_table)
     result = levels[0]
@@ -110,23 +98,6 @@ def link_closure(
     return result
 
 
-
-def _write_two_levels(step: DataFrame, near_hop: int) -> tuple[DataFrame, int, int]:
-    """Write a round's two levels as one table; the row counts of each level are
-    observed during the write, so no second job looks at the result."""
-    spark = step.sparkSession
-    path = scratch_path(spark, "hop")
-    obs = Observation(f"closure-{uuid.uuid4().hex}")
-    near = F.col("hop") == near_hop
-    observed = step.observe(
-        obs,
-        F.count(F.when(near, 1)).alias("near"),
-        F.count(F.when(~near, 1)).alias("far"),
-    )
-    observed.write.mode("errorifexists").parquet(path)
-    counts = obs.get
-    return spark.read.schema(step.schema).parquet(path), int(counts["near"]), int(counts["far"])
-
 def id_order():
     """Order of external ids: hop, then project, then key number descending."""
     return [
