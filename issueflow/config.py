@@ -68,7 +68,8 @@ class ExportConfig:
                     link only in the batch holding its larger id.
     prefix          file name prefix.
     pack_chunk      ids per chunk when packing batches in parallel.
-    broadcast_rows  largest lookup table (rows) that is broadcast.
+    broadcast_rows  largest lookup table (rows) that is broadcast; at the
+                    default a resolved-user table stays near 40 MB.
     max_hops        optional bound on link-closure rounds; reaching it raises.
     """
 
@@ -80,7 +81,7 @@ class ExportConfig:
     links: str = "all"
     prefix: str = DEFAULT_PREFIX
     pack_chunk: int = 1 << 20
-    broadcast_rows: int = 2_000_000
+    broadcast_rows: int = 250_000
     max_hops: int | None = None
 
     def __post_init__(self) -> None:

@@ -103,3 +103,14 @@ def test_measured_sizes_equal_python_dump_of_written_issues(spark, root, one_run
             for issue in json.load(fh)["issues"]:
                 dumped[issue["key"]] = len(json.dumps(issue).encode("utf-8"))
     assert dumped == measured
+
+
+def test_user_resolution_same_without_broadcast(spark, root):
+    def identities(**cfg):
+        ctx = jobs._ctx(spark, root, "datacenter", **cfg)
+        return sorted(
+            (r.key, r.role, r.pos, r.identity, r.rule)
+            for r in ctx.resolved_refs.select("key", "role", "pos", "identity", "rule").collect()
+        )
+
+    assert identities(broadcast_rows=0) == identities()
