@@ -114,3 +114,18 @@ def test_user_resolution_same_without_broadcast(spark, root):
         )
 
     assert identities(broadcast_rows=0) == identities()
+
+
+def test_counts_agree_with_the_queries_they_count(spark, root):
+    counts = jobs.export_counts(spark, root, PROJECT).collect()
+    assert len(counts) == 1
+    c = counts[0]
+    assert c.n_allowed_fields == jobs.allowed_fields(spark, root).count()
+    assert c.n_exported == jobs.link_closure(spark, root, PROJECT).count()
+    assert c.n_links == jobs.export_links(spark, root, PROJECT).count()
+    assert c.n_dangling == jobs.dangling_link_report(spark, root, PROJECT).count()
+    assert c.n_seeds <= c.n_exported
+    project_issues = jobs.dedupe_issues(spark, root).where(f"key LIKE '{PROJECT}-%'").count()
+    rules = jobs.user_rule_counts(spark, root, PROJECT).collect()
+    assert sum(r.n for r in rules) == project_issues
+    assert all(1 <= r.rule <= 7 for r in rules)
