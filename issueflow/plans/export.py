@@ -101,13 +101,10 @@ class ExportPlan:
         is serialised and measured once per key with an empty id; the id's
         digits are then spliced in per export and added to the size.
         """
-        per_key = cut_lineage(
-            self.scoped.records.select(
-                "key",
-                rec.record_size(F.lit("")).alias("size0"),
-                rec.record_json(F.lit("")).alias("json0"),
-            ),
-            "serialised",
+        per_key = self.scoped.records.select(
+            "key",
+            rec.record_size(F.lit("")).alias("size0"),
+            rec.record_json(F.lit("")).alias("json0"),
         )
         digits = F.col("external_id").cast("string")
         return cut_lineage(
