@@ -134,13 +134,17 @@ def close_gaps(rounded: DataFrame) -> DataFrame:
     gaps = rounded.groupBy("stratum").agg(
         (F.first("target") - F.sum(F.col("copies") * F.col("size"))).alias("gap")
     )
+    movable = rounded.groupBy("stratum", "size").agg(
+        F.min(F.when(F.col("copies") < F.ceil("rate"), F.col("rank"))).alias("more"),
+        F.min(F.when(F.col("copies") > F.floor("rate"), F.col("rank"))).alias("fewer"),
+    )
     gap, size = F.col("gap"), F.col("size")
-    movable = F.when(gap > 0, F.col("copies") < F.ceil("rate")).otherwise(F.col("copies") > F.floor("rate"))
+    left, rank = F.abs(size - F.abs(gap)), F.when(gap > 0, F.col("more")).otherwise(F.col("fewer"))
     moves = cut_lineage(
-        rounded.join(gaps, "stratum")
-        .where(movable & (F.abs(size - F.abs(gap)) < F.abs(gap)))
+        movable.join(gaps, "stratum")
+        .where(rank.isNotNull() & (left < F.abs(gap)))
         .groupBy("stratum")
-        .agg(F.min(F.struct(F.abs(size - F.abs(gap)).alias("left"), "size", "rank", F.signum(gap).cast("int").alias("by"))).alias("m"))
+        .agg(F.min(F.struct(left.alias("left"), "size", rank.alias("rank"), F.signum(gap).cast("int").alias("by"))).alias("m"))
         .select("stratum", "m.size", "m.rank", "m.by"),
         "moves",
     )
