@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from issueflow.llm.components import connected_components
 from issueflow.session import cut_lineage, cut_lineage_counted
 
-BLOCK_ROWS = 256
+BLOCK_ROWS = 1024
 
 #: Compares payloads row by row.
 PairTest = Callable[[pa.Array, pa.Array], np.ndarray]
