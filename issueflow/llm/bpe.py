@@ -11,7 +11,9 @@ from __future__ import annotations
 
 import base64
 import hashlib
+import re
 from functools import lru_cache
+from itertools import accumulate, chain
 
 import numpy as np
 import pyarrow as pa
@@ -24,9 +26,15 @@ from sentencepiece import sentencepiece_model_pb2
 #: Splits a text into pre-tokens; merges never cross their borders.
 PRE_TOKENS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
+# The same split for the built-in expressions, which are faster. Both agree on texts of
+# characters up to U+024F other than these few separators and numbers.
+_PLAIN_TOKENS = r"'s|'t|'re|'ve|'m|'ll|'d| ?[^\W\d_]+| ?\d+| ?(?:[^\s\w]|_)+|\s+(?!\S)|\s+"
+_NOT_PLAIN = re.compile("[\x1c-\x1f\u00b2\u00b3\u00b9\u00bc-\u00be\u0250-\U0010ffff]")
+
 _FIRST = 0x100  # byte b stands as the character _FIRST + b: no space, and nothing a normaliser would touch
 _TO_TEXT = {b: _FIRST + b for b in range(256)}
-_KEPT_PIECES = 200_000
+_KEPT_PIECES = 500_000
+_GROUP_CHARS = 1 << 20
 
 
 def read_ranks(path: str) -> list[bytes]:
@@ -62,25 +70,44 @@ class Codec:
 
     def __init__(self, model: bytes, pattern: str):
         self.pieces = sentencepiece.SentencePieceProcessor(model_proto=model)
-        self.split = regex.compile(pattern).findall
-        self.known: dict[str, list[int]] = {}
+        self.split_any = regex.compile(pattern).findall
+        self.split_plain = re.compile(_PLAIN_TOKENS).findall if pattern == PRE_TOKENS else self.split_any
+        self.known: dict[str, bytes] = {}  # ids of pre-tokens seen before, as 32-bit integers
         n = self.pieces.get_piece_size() - 1
         self.bytes = [bytes(ord(c) - _FIRST for c in self.pieces.id_to_piece(i)) for i in range(n)]
 
-    def encode(self, text: str) -> np.ndarray:
-        found = self.split(text)
-        if len(self.known) > _KEPT_PIECES:
-            self.known.clear()
-        new = [p for p in set(found) if p not in self.known]
-        if new:
-            mapped = [as_characters(p.encode()) for p in new]
-            unknown = len(self.bytes)
-            for piece, whole, ids in zip(new, map(self.pieces.piece_to_id, mapped), self.pieces.encode(mapped, num_threads=1)):
-                self.known[piece] = ids if whole == unknown else [whole]
-        ids: list[int] = []
-        for piece_ids in map(self.known.__getitem__, found):
-            ids += piece_ids
-        return np.array(ids, dtype=np.int32)
+    def split(self, text: str) -> list[str]:
+        return self.split_any(text) if _NOT_PLAIN.search(text) else self.split_plain(text)
+
+    def learn(self, new: list[str]) -> None:
+        """Encode pre-tokens; one that is a token itself is that token."""
+        mapped = [as_characters(p.encode()) for p in new]
+        unknown = len(self.bytes)
+        pieces = [
+            ids if whole == unknown else (whole,)
+            for whole, ids in zip(self.pieces.piece_to_id(mapped), self.pieces.encode(mapped, num_threads=1))
+        ]
+        ids = np.fromiter(chain.from_iterable(pieces), np.int32).tobytes()
+        ends = list(accumulate(4 * len(p) for p in pieces))
+        self.known.update(zip(new, map(ids.__getitem__, map(slice, [0, *ends[:-1]], ends))))
+
+    def encode(self, texts: list[str]) -> list[np.ndarray]:
+        """Ids of each text. Texts are taken in groups, so that new pre-tokens are encoded together."""
+        out: list[np.ndarray] = []
+        while len(out) < len(texts):
+            found, size = [], 0
+            for text in texts[len(out) :]:
+                found.append(self.split(text))
+                size += len(text)
+                if size >= _GROUP_CHARS:
+                    break
+            if len(self.known) > _KEPT_PIECES:
+                self.known.clear()
+            new = {piece for pieces in found for piece in pieces if piece not in self.known}
+            if new:
+                self.learn(list(new))
+            out += [np.frombuffer(b"".join(map(self.known.__getitem__, pieces)), np.int32) for pieces in found]
+        return out
 
     def decode(self, ids: np.ndarray) -> bytes:
         return b"".join(map(self.bytes.__getitem__, ids.tolist()))
@@ -115,7 +142,7 @@ class Tokenizer:
 
         def encoded(column: pa.Array) -> pa.Array:
             use = codec(*shared.value)
-            rows = [use.encode(x.as_py() or "") for x in column]
+            rows = use.encode([x or "" for x in column.to_pylist()])
             offsets = np.concatenate(([0], np.cumsum([len(r) for r in rows]))).astype(np.int32)
             return pa.ListArray.from_arrays(offsets, np.concatenate([np.zeros(0, np.int32), *rows]))
 
