@@ -14,8 +14,8 @@ hold, and every band is a constraint: lengths stay as they were.
 
 Rates become whole copies by systematic rounding along (source, size): at any
 point the copies given differ by less than one from the rates summed so far,
-so a source misses its target by less than its longest document. Two documents
-of each source are then rounded the other way if that closes what is left.
+so a source misses its target by less than its longest document. Up to four
+documents of each source are then rounded the other way to close what is left.
 """
 
 from __future__ import annotations
@@ -204,7 +204,7 @@ def mix_sources(
         ),
         "copies",
     )
-    for _ in range(2):
+    for _ in range(4):
         rounded = close_gaps(rounded)
     return rounded.select(
         F.col("id").alias(id_col), "size", "source_size", "target", "rate", "copies",
