@@ -23,7 +23,7 @@ from issueflow.operators import links as lk
 from issueflow.operators import records as rec
 from issueflow.plans import export as ex
 from issueflow.plans.context import ExportContext, Inputs
-from issueflow.session import scratch_path
+from issueflow.session import cut_lineage, scratch_path
 from issueflow.sources import catalog as cat
 from issueflow.sources import issues as src
 from issueflow.sources import state
@@ -262,9 +262,11 @@ def resolve_user_fields(spark: SparkSession, root: str, mode: str = "cloud") ->
 
 
 def refresh_user_state(
-    spark: SparkSession, root: str, project_key: str = DEFAULT_PROJECT, mode: str = "datacenter"
+    spark: SparkSession, root: str, project_key: str = DEFAULT_PROJECT, mode: str = "datacenter",
+    state_dir: str | None = None,
 ) -> DataFrame:
-    ctx = _ctx(spark, root, mode)
+    """Stored entries, from state_dir if it has any, and those the project's issues add."""
+    ctx = _ctx(spark, root, mode, state_dir)
     plan = ex.build_plan(ctx, [project_key])
     return idn.refresh_user_state(plan.scoped.identities, ctx.stored_flags, ctx.stored_accounts, ctx.cfg)
 
@@ -274,7 +276,7 @@ def write_user_state(
     state_dir: str | None = None,
 ) -> DataFrame:
     sd = state_dir or scratch_path(spark, "state")
-    refreshed = refresh_user_state(spark, root, project_key, mode)
+    refreshed = cut_lineage(refresh_user_state(spark, root, project_key, mode, sd), "user-state")
     _, counts = state.write_user_state(spark, refreshed, sd)
     return counts
 
@@ -413,6 +415,11 @@ def dangling_link_report(spark: SparkSession, root: str, project_key: str = DEFA
     return _plan(spark, root, project_key).dangling.select("owner_key", "pos", "other_key", "name", "reason")
 
 
+def reject_report(spark: SparkSession, root: str, project_keys: list[str] | None = None) -> DataFrame:
+    """Issues left out of each export's files, one row for each required member they lack."""
+    return ex.reject_report(ex.build_plan(_ctx(spark, root), project_keys))
+
+
 def export_plan_by_project(spark: SparkSession, root: str) -> DataFrame:
     """For every project with a document: seeds, issues by hop and links, before writing."""
     ctx = _ctx(spark, root)

@@ -117,14 +117,18 @@ class ExportContext:
 
     @cached_property
     def imported_ledger_keys(self) -> DataFrame:
-        """Keys of the earlier exporter's ledger file (they carry no ids)."""
-        return state.read_ledger(self.inputs.ledger_lines)
+        """Keys of the earlier exporter's ledger, from its lines and from the table
+        migrated to the state folder (they carry no ids)."""
+        keys = state.read_ledger(self.inputs.ledger_lines)
+        if self.state_dir is None:
+            return keys
+        return keys.unionByName(state.read_imported_ledger(self.spark, self.state_dir)).distinct()
 
     @cached_property
     def ledger_keys(self) -> DataFrame:
         """Every key an earlier run exported: imported lines and our own ledger."""
         return (
-            state.read_ledger(self.inputs.ledger_lines)
+            self.imported_ledger_keys
             .unionByName(self.state_ledger.select("key"))
             .distinct()
         )

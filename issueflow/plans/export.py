@@ -30,6 +30,7 @@ from issueflow.operators import records as rec
 from issueflow.plans.context import ExportContext
 from issueflow.session import cut_lineage
 from issueflow.sources import state
+from issueflow.sources.issues import split_failed_responses
 from issueflow.sources.catalog import latest_runs, scan_projects, scan_search_pages
 from issueflow.sources.sinks import batch_lines, write_batch_files
 
@@ -80,14 +81,17 @@ class ExportPlan:
     only the links or the membership never serialises or packs records.
     """
 
-    def __init__(self, ctx: ExportContext, documents: DataFrame, traverse_exported: bool = False):
+    def __init__(
+        self, ctx: ExportContext, exports: DataFrame, documents: DataFrame, traverse_exported: bool = False
+    ):
         self.ctx = ctx
-        self.documents = documents
+        self.exports = exports  # projects to plan for
+        self.documents = documents  # those of them that have a document, and so can be written
         self.traverse_exported = traverse_exported
 
     @cached_property
     def membership(self) -> DataFrame:
-        return plan_membership(self.ctx, self.documents.select("export"), self.traverse_exported)
+        return plan_membership(self.ctx, self.exports, self.traverse_exported)
 
     @cached_property
     def scoped(self) -> ExportContext:
@@ -158,14 +162,14 @@ class ExportPlan:
 def build_plan(
     ctx: ExportContext, project_keys: list[str] | None = None, traverse_exported: bool = False
 ) -> ExportPlan:
-    """Plan exports for the given project keys (default: every project with a document)."""
-    spark = ctx.spark
-    documents = scan_projects(ctx.inputs.projects)
-    if project_keys is not None:
-        wanted = spark.createDataFrame([(k,) for k in project_keys], "export string")
-        documents = documents.join(wanted, documents["key"] == wanted["export"], "left_semi")
-    documents = documents.select(F.col("key").alias("export"), "doc")
-    return ExportPlan(ctx, documents, traverse_exported)
+    """Plan exports for the given project keys (default: every project with a document).
+
+    A project without a document has members, links and sizes, but no batches."""
+    documents = scan_projects(ctx.inputs.projects).select(F.col("key").alias("export"), "doc")
+    if project_keys is None:
+        return ExportPlan(ctx, documents.select("export"), documents, traverse_exported)
+    wanted = ctx.spark.createDataFrame([(k,) for k in project_keys], "export string")
+    return ExportPlan(ctx, wanted, documents.join(wanted, "export", "left_semi"), traverse_exported)
 
 
 def batch_table(plan: ExportPlan) -> DataFrame:
@@ -227,10 +231,12 @@ def export_counts(plan: ExportPlan) -> DataFrame:
     ctx = plan.ctx
     listed = scan_search_pages(ctx.inputs.pages)
     latest = latest_runs(ctx.inputs.pages).withColumnRenamed("project", "export")
-    listed_latest = listed.join(latest, "run_id").select("export", "key", "total")
-    listed_counts = listed_latest.groupBy("export").agg(
-        F.first("total").alias("listed_total"),
-        F.count_distinct("key").alias("n_listed"),
+    listed_latest = listed.join(latest, "run_id").select("export", "key")
+    totals = (
+        ctx.inputs.pages.join(latest, "run_id").groupBy("export").agg(F.max("total").alias("listed_total"))
+    )
+    listed_counts = totals.join(
+        listed_latest.groupBy("export").agg(F.count_distinct("key").alias("n_listed")), "export", "left"
     )
     fetched = (
         listed_latest.select("export", "key").distinct()
@@ -258,6 +264,15 @@ def export_counts(plan: ExportPlan) -> DataFrame:
     )
 
 
+def reject_report(plan: ExportPlan) -> DataFrame:
+    """export, key, member, seq: required members that keep an issue out of its export's files."""
+    missing = plan.scoped.rejects.select("key", F.explode("missing").alias("member"))
+    taken = plan.scoped.issues.select("key", "seq")
+    return plan.membership.select("export", "key").join(missing, "key").join(taken, "key").select(
+        "export", "key", "member", "seq"
+    )
+
+
 def run_export(
     spark: SparkSession,
     ctx: ExportContext,
@@ -278,14 +293,18 @@ def run_export(
     if run_id is None:
         run_id = state.next_run_id(spark, ctx.state_dir)
     plan = build_plan(ctx, project_keys, traverse_exported)
+    plan.exports = plan.documents.select("export")  # the rest can't be written
     manifest = write_files(plan, out_dir)
+    if manifest.isEmpty():
+        return spark.createDataFrame([], MANIFEST_SCHEMA)
     manifest.write.mode("overwrite").parquet(f"{sd}/manifest/run_id={run_id}")
     written = spark.read.schema(MANIFEST_SCHEMA).parquet(f"{sd}/manifest/run_id={run_id}")
-    if written.limit(1).count() > 0:
-        refreshed = idn.refresh_user_state(plan.scoped.identities, ctx.stored_flags, ctx.stored_accounts, ctx.cfg)
-        state.write_user_state(spark, cut_lineage(refreshed), ctx.state_dir)
+    refreshed = idn.refresh_user_state(plan.scoped.identities, ctx.stored_flags, ctx.stored_accounts, ctx.cfg)
+    state.write_user_state(spark, cut_lineage(refreshed), ctx.state_dir)
     export_counts(plan).write.mode("overwrite").parquet(f"{sd}/counts/run_id={run_id}")
     plan.scoped.rejects.write.mode("overwrite").parquet(f"{sd}/rejects/run_id={run_id}")
+    _, failed = split_failed_responses(ctx.inputs.fetches)
+    failed.write.mode("overwrite").parquet(f"{sd}/failed_fetches/run_id={run_id}")
     if not stop_before_ledger:
         entries = plan.packed.join(plan.sized.select("export", "external_id", "key"), ["export", "external_id"]).select(
             "key", "export", "external_id", "batch_no"

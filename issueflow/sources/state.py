@@ -110,6 +110,14 @@ def read_state_ledger(spark: SparkSession, state_dir: str) -> DataFrame:
     return spark.read.schema(LEDGER_SCHEMA).parquet(path)
 
 
+def read_imported_ledger(spark: SparkSession, state_dir: str) -> DataFrame:
+    """Keys that migrate_state_files() brought into the state folder; none if it never ran."""
+    path = f"{state_dir.rstrip('/')}/imported_ledger"
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], "key string")
+    return spark.read.schema(LEDGER_SCHEMA).parquet(path).select("key")
+
+
 def append_ledger(entries: DataFrame, state_dir: str, run_id: int) -> None:
     """Append one run's ledger rows; a replay of the same run replaces only its own rows."""
     out = entries.select(
