@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from issueflow.operators.numbering import dense_positions
+from issueflow.operators.numbering import positions_in_many_groups
 from issueflow.session import cut_lineage
 
 BLOCK_TURNS = 512
@@ -30,7 +30,7 @@ def number_turns(turns: DataFrame, id_col: str = "conv_id", turn_col: str = "tur
         .withColumn("late", F.col("turn").isNull())
         .withColumn("said", F.xxhash64("role", "text", F.col("role").isNull(), F.col("text").isNull()))
     )
-    placed = dense_positions(rows, ["conversation"], [F.col(c) for c in ("late", "turn", "said")], "place").select(
+    placed = positions_in_many_groups(rows, ["conversation"], [F.col(c) for c in ("late", "turn", "said")], "place").select(
         "conversation", "place", "role", "text",
         F.floor((F.col("place") - 1) / BLOCK_TURNS).alias("block"),
         *[F.xxhash64(F.lit(k), "place", "role", "text", F.col("role").isNull(), F.col("text").isNull()).alias(f"h{k}") for k in (1, 2)],

@@ -53,6 +53,20 @@ def test_only_maximal_conversations_stay(spark):
     assert chat.render_maximal(df.limit(0)).count() == 0
 
 
+def test_many_conversations_need_no_large_broadcast(spark):
+    # made-up chat turns
+    turns = spark.range(200_000).selectExpr("id div 2 as conv_id", "id % 2 as turn", "'user' as role", "string(id) as text")
+    limits = {"spark.sql.maxBroadcastTableSize": "8MB", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    for key, value in limits.items():
+        spark.conf.set(key, value)
+    try:
+        places = chat.number_turns(turns).groupBy("place").count().collect()
+    finally:
+        for key in limits:
+            spark.conf.unset(key)
+    assert sorted(places) == [(1, 100_000), (2, 100_000)]
+
+
 def test_vector_links_are_those_of_all_pairs(spark):
     rng = np.random.default_rng(3)
     centres = rng.standard_normal((12, 16))

@@ -14,7 +14,7 @@ from issueflow.functions.json import python_json_size
 from issueflow.operators import batching
 from issueflow.operators import custom_fields as cf
 from issueflow.operators import links as lk
-from issueflow.operators.numbering import dense_positions
+from issueflow.operators.numbering import dense_positions, positions_in_many_groups
 
 
 def next_fit(sizes, max_bytes):
@@ -59,11 +59,12 @@ def test_pack_batches_equals_sequential_fold(spark, chunk):
     assert _pack(spark, rows, 100, chunk) == expected
 
 
-def test_dense_positions_ignore_partitioning(spark):
+@pytest.mark.parametrize("positions", [dense_positions, positions_in_many_groups])
+def test_dense_positions_ignore_partitioning(spark, positions):
     rows = [("A" if i % 3 else "B", i * 7 % 101) for i in range(200)]
     df = spark.createDataFrame(rows, "g string, v int").repartition(5)
     for ranges in (1, 4, 16):
-        got = dense_positions(df, ["g"], [F.col("v").desc()], "n", ranges).collect()
+        got = positions(df, ["g"], [F.col("v").desc()], "n", ranges).collect()
         by_group = {}
         for r in got:
             by_group.setdefault(r.g, []).append((r.n, r.v))
