@@ -4,11 +4,14 @@ Text that says the same thing again compresses far better than prose, and
 encoded or random data hardly at all. Each text is compressed with zstandard
 as a whole and in fixed chunks; the ratio of plain to compressed bytes has to
 lie in the band for its length, since longer texts always compress better.
+How well prose compresses also depends on the corpus, so the bands are learned
+from the ratios of all its texts.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections import Counter, defaultdict
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +30,7 @@ class CompressionBands:
 
     whole: (shorter than so many bytes, lowest, highest ratio), in order of length.
     Texts under the first length are too short to tell and always pass.
+    The default bands are wide, for when there are too few texts to learn from.
     Chunks that end a text and are shorter than half a chunk aren't judged.
     A text fails if more than max_bad_chunks of its chunks lie outside their band.
     """
@@ -47,6 +51,11 @@ class CompressionBands:
     level: int = 3
 
 
+SHORTEST = 250  # bytes; shorter texts are never judged by their ratio
+_STEPS = 200  # histogram steps for each 1.0 of ratio
+_MOST = 20 * _STEPS
+_CHUNKS = -1
+
 MEASURES = (
     "n_words bigint, word_chars bigint, n_symbols bigint, n_dup_lines bigint, n_repeat_words bigint, "
     "n_bytes bigint, ratio double, bad_chunks double"
@@ -119,18 +128,79 @@ def text_counts(column: pa.Array) -> list[np.ndarray]:
     return [np.concatenate(x) if x else np.zeros(0, np.int64) for x in out]
 
 
+def chunk_ratios(raw: bytes, bands: CompressionBands, pack: zstandard.ZstdCompressor) -> list[float]:
+    """Ratios of the chunks to judge; texts shorter than a chunk have none."""
+    size = bands.chunk_bytes
+    chunks = [raw[i : i + size] for i in range(0, len(raw), size)] if len(raw) >= size else []
+    return [len(c) / len(pack.compress(c)) for c in chunks if 2 * len(c) >= size]
+
+
 def compression(text: str | None, bands: CompressionBands, pack: zstandard.ZstdCompressor) -> tuple[int, float, float]:
     """Bytes and ratio of the whole text, and the share of its chunks outside the band."""
     raw = (text or "").encode()
     if not raw:
         return 0, 1.0, 0.0
     ratio = len(raw) / len(pack.compress(raw))
-    size, (low, high) = bands.chunk_bytes, bands.chunk
-    if len(raw) < size:
-        return len(raw), ratio, 0.0
-    chunks = [raw[i : i + size] for i in range(0, len(raw), size)]
-    ratios = [len(c) / len(pack.compress(c)) for c in chunks if 2 * len(c) >= size]
-    return len(raw), ratio, sum(not low <= r <= high for r in ratios) / len(ratios)
+    low, high = bands.chunk
+    ratios = chunk_ratios(raw, bands, pack)
+    return len(raw), ratio, sum(not low <= r <= high for r in ratios) / max(len(ratios), 1)
+
+
+def limits(ratios: Counter[int], spreads: float = 3.0, least_spread: float = 0.02) -> tuple[float, float]:
+    """Lowest and highest ratio so many spreads off the median.
+
+    A spread is the way from the lowest tenth to the median: repetitive junk lies
+    above both and hardly moves them. It is at least a small part of the median, so
+    that many near copies of one text don't shut out all others.
+    """
+    steps = np.array(sorted(ratios))
+    share = np.cumsum([ratios[s] for s in steps]) / ratios.total()
+    tenth, middle = (steps[np.searchsorted(share, q)] / _STEPS for q in (0.1, 0.5))
+    reach = spreads * max(middle - tenth, least_spread * middle)
+    return float(middle - reach), float(middle + reach)
+
+
+def learn_bands(docs: DataFrame, start: CompressionBands = CompressionBands(), least_texts: int = 50, text_col: str = "text") -> CompressionBands:
+    """Bands from the ratios of all different texts, with two length classes for each doubling.
+
+    Ratios outside the bands of start aren't those of prose and don't count.
+    Classes of fewer than least_texts texts are merged with their neighbours; if
+    there are fewer in all, the bands of start stay.
+    """
+
+    def entries(column: pa.Array) -> pa.Array:
+        pack = zstandard.ZstdCompressor(level=start.level)
+        out = []
+        for x in column:
+            raw = (x.as_py() or "").encode()
+            found = []
+            if len(raw) >= SHORTEST:
+                found.append((int(2 * np.log2(len(raw) / SHORTEST)), len(raw) / len(pack.compress(raw))))
+                found += [(_CHUNKS, ratio) for ratio in chunk_ratios(raw, start, pack)]
+            out.append([{"class": c, "step": min(round(ratio * _STEPS), _MOST)} for c, ratio in found])
+        return pa.array(out, pa.list_(pa.struct([("class", pa.int32()), ("step", pa.int32())])))
+
+    text = F.col(text_col).cast("string")
+    found = docs.select(F.xxhash64(text).alias("id"), F.arrow_udf(entries, "array<struct<class int, step int>>")(text).alias("entries"))
+    different = found.groupBy("id").agg(F.first("entries").alias("entries"))
+    ratios: dict[int, Counter[int]] = defaultdict(Counter)
+    for row in different.select(F.explode("entries").alias("e")).groupBy("e.class", "e.step").count().collect():
+        size = SHORTEST * 2 ** (row[0] / 2)
+        low, high = start.chunk if row[0] == _CHUNKS else next((a, b) for below, a, b in start.whole if size < below)
+        if low <= row[1] / _STEPS <= high:
+            ratios[row[0]][row[1]] = row[2]
+    chunks = ratios.pop(_CHUNKS, Counter())
+    groups: list[tuple[float, Counter[int]]] = []
+    for c in sorted(ratios, reverse=True):
+        if not groups or groups[-1][1].total() >= least_texts:
+            groups.append((SHORTEST * 2 ** ((c + 1) / 2) if groups else float("inf"), Counter()))
+        groups[-1][1].update(ratios[c])
+    if len(groups) > 1 and groups[-1][1].total() < least_texts:
+        groups[-2][1].update(groups.pop()[1])
+    if groups and groups[0][1].total() >= least_texts:
+        whole = ((SHORTEST, 0.0, float("inf")), *((below, *limits(found)) for below, found in reversed(groups)))
+        start = replace(start, whole=whole)
+    return replace(start, chunk=limits(chunks)) if chunks.total() >= least_texts else start
 
 
 def measures(bands: CompressionBands = CompressionBands()):
@@ -155,15 +225,17 @@ def in_band(q: Column, bands: CompressionBands) -> tuple[Column, Column]:
     return q["ratio"] > high, q["ratio"] < low
 
 
-def judge(docs: DataFrame, bands: CompressionBands = CompressionBands(), text_col: str = "text") -> DataFrame:
+def judge(docs: DataFrame, bands: CompressionBands | None = None, text_col: str = "text") -> DataFrame:
     """docs with one more column, quality: MEASURES plus base_failed, reason and kept.
 
     base_failed: fewer than 50 words, or over half of them in repeated three-word
     runs. reason names the first rule that rejects a text: base, repetitive,
     incompressible or chunks; else null. kept is true where there is none. A null
-    or empty text has no words and fails. Every row is judged by itself, so
-    repeated rows and ids don't matter; a column named quality is replaced.
+    or empty text has no words and fails. Without given bands, they are learned from
+    docs, which are then read twice; repeated texts count once there. Rows with
+    equal ids are judged one by one; a column named quality is replaced.
     """
+    bands = bands or learn_bands(docs, text_col=text_col)
     q = F.col("quality")
     repetitive, incompressible = in_band(q, bands)
     base = (q["n_words"] < 50) | (100 * q["n_repeat_words"] > 50 * q["n_words"])

@@ -114,6 +114,14 @@ def test_compression_rejects_repeats_and_noise(spark):
     assert kept == {0: True, 1: False, 2: False}
 
 
+def test_learned_bands_reject_symbol_junk_and_keep_prose(spark):
+    docs = jobs.read(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01"), "documents")
+    long = quality.judge(docs).select("quality.*").where("n_bytes >= 2000 and not base_failed")
+    junk = F.col("n_symbols") * 5 > F.col("n_words")
+    kept = {r.junk: r.kept for r in long.groupBy(junk.alias("junk")).agg(F.avg(F.col("kept").cast("int")).alias("kept")).collect()}
+    assert kept[True] < 0.1 and kept[False] > 0.98
+
+
 def test_language_model_scores(docs, no_docs, rows):
     held = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 1
     tokens = [(i, zlib.crc32(str(i).encode()) % 5 == 1, [*WORD.findall(lower(t)), None]) for i, t, *_ in rows]
