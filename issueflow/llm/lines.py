@@ -26,6 +26,7 @@ from issueflow.session import cut_lineage
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _BACK = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
 _GROUP_CHARS = 1 << 19
+_BLANK = " \t\n\v\f\r"
 
 
 def codes_of(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -228,14 +229,14 @@ def near_equal_lines(texts: DataFrame, edits: int, least: int) -> DataFrame:
 
 
 def drop_repeated_lines(
-    docs: DataFrame, edits: int = 2, near_chars: int = 50, least_chars: int = 20, id_col: str = "doc_id", text_col: str = "text"
+    docs: DataFrame, edits: int = 2, near_chars: int = 50, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
     """docs with repeated lines taken out of the text, and n_lines and n_dropped added.
 
-    Lines of least_chars characters or more are repeated if an earlier line, by
-    document id and place, is equal or is joined to them by a chain of lines that
-    are within `edits` edits of each other; only lines of near_chars or more are
-    compared that way. Shorter lines stay. Null texts stay null and have no lines;
+    Lines that hold a word are repeated if an earlier line, by document id and
+    place, is equal or is joined to them by a chain of lines that are within
+    `edits` edits of each other; only lines of near_chars or more are compared
+    that way. Blank lines stay. Null texts stay null and have no lines;
     rows with equal id and text count as one document and keep the same lines.
     Other columns stay as they are, except that n_lines and n_dropped are replaced.
     """
@@ -245,10 +246,10 @@ def drop_repeated_lines(
     def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             owner, place, line, check = [], [], [], []
-            known = _long_lines(batch.column(2), least_chars)
+            known = _long_lines(batch.column(2), 1)
             for i, text in enumerate(batch.column(2)):
                 for k, x in enumerate((text.as_py() or "").split("\n")):
-                    if len(x) >= least_chars:
+                    if x.strip(_BLANK):
                         h = known[x]
                         owner.append(i)
                         place.append(k)

@@ -272,11 +272,11 @@ def test_repeated_lines_go(spark):
     rng = random.Random(8)
     pool = ["".join(rng.choice("abcdefgh ") for _ in range(rng.randint(10, 90))) for _ in range(60)]
     texts = [(i, "\n".join(changed(rng, rng.choice(pool), 2) for _ in range(rng.randint(1, 6))), "x") for i in range(80)]
-    texts += [(80, None, "x"), (81, "", "x"), (82, pool[0] + "\n" + pool[0], "x")]
+    texts += [(80, None, "x"), (81, "", "x"), (82, pool[0] + "\n" + pool[0], "x"), (83, "Les.\n\n \t\nLes.\n\n \t", "x"), (84, "Les.\nles.", "x")]
     first = {}
     for i, text, _ in texts:
         for k, line in enumerate((text or "").split("\n")):
-            if len(line) >= 20:
+            if line.strip():
                 first.setdefault(line, (i, k))
     groups = Groups(first.values())
     for a in first:
@@ -286,6 +286,6 @@ def test_repeated_lines_go(spark):
     docs = spark.createDataFrame(texts, "doc_id int, text string, n_lines string")
     found = {r.doc_id: r for r in lines.drop_repeated_lines(docs).collect()}
     for i, text, _ in texts:
-        rest = text and "\n".join(x for k, x in enumerate(text.split("\n")) if len(x) < 20 or groups.first(first[x]) == (i, k))
+        rest = text and "\n".join(x for k, x in enumerate(text.split("\n")) if not x.strip() or groups.first(first[x]) == (i, k))
         assert found[i].text == rest
     assert lines.drop_repeated_lines(docs.limit(0)).count() == 0
