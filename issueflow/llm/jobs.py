@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from issueflow.llm import bpe, chat, embeddings, lines, markov, minhash, mixing, quality, sharding, urls
+from issueflow.llm import bpe, chat, embeddings, lines, markov, minhash, mixing, pieces, quality, sharding, urls
 
 #: Host and path rules for crawled pages; the longest that fits decides.
 URL_RULES = {
@@ -70,6 +70,18 @@ def tokenized_documents(spark: SparkSession, tables_dir: str, tokenizer_dir: str
     )
 
 
+def piece_documents(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Token counts and digests of each document's SentencePiece ids and of the text they decode to."""
+    use = pieces.PieceTokenizer(spark, os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    encoded = read(spark, tables_dir, "documents").select("doc_id", use.encode(F.col("text")).alias("ids"))
+    return encoded.select(
+        "doc_id",
+        F.size("ids").cast("bigint").alias("n_tokens"),
+        pieces.written_ids_sha256(F.col("ids")).alias("ids_sha256"),
+        F.sha2(use.decode(F.col("ids")).cast("binary"), 256).alias("decoded_sha256"),
+    )
+
+
 def sharded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Shard and slot of each document; shards differ by one row at most and hold the source mixture."""
     placed = sharding.assign_shards(read(spark, tables_dir, "documents"))
