@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from issueflow.llm import bpe, chat, embeddings, lines, markov, minhash, mixing, pieces, quality, sharding, urls
+from issueflow.llm import bpe, chat, embeddings, lines, markov, minhash, mixing, phrases, pieces, quality, sharding, urls
 
 #: Host and path rules for crawled pages; the longest that fits decides.
 URL_RULES = {
@@ -70,6 +70,11 @@ def tokenized_documents(spark: SparkSession, tables_dir: str, tokenizer_dir: str
     )
 
 
+def collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2000 phrases of each language whose words keep company most."""
+    return phrases.frequent_phrases(read(spark, tables_dir, "documents"))
+
+
 def piece_documents(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Token counts and digests of each document's SentencePiece ids and of the text they decode to."""
     use = pieces.PieceTokenizer(spark, os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))

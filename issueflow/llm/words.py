@@ -78,15 +78,18 @@ def slices(offsets: np.ndarray, most: int = SLICE_BYTES) -> Iterator[tuple[int,
         i = min(j, n)
 
 
-def words(column: pa.Array, lower: bool = True) -> Iterator[Words]:
-    """Hashed words of every text of a string column, slice by slice."""
+def words(column: pa.Array, lower: bool = True, apart: np.ndarray = _SPACE) -> Iterator[Words]:
+    """Hashed words of every text of a string column, slice by slice.
+
+    apart tells for each of the 256 bytes whether it separates words.
+    """
     data, offsets = text_buffer(column)
     for i, j in slices(offsets):
         part = data[offsets[i] : offsets[j]]
         at = (offsets[i : j + 1] - offsets[i]).astype(np.int64)
         part = _LOWER[part] if lower else part
         n = len(part)
-        solid = ~_SPACE[part]
+        solid = ~apart[part]
         begins = solid.copy()
         begins[1:] &= ~solid[:-1]
         inner = at[:-1][at[:-1] < n]
