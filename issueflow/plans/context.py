@@ -65,6 +65,7 @@ class ExportContext:
         scope: DataFrame | None = None,
         parent: "ExportContext | None" = None,
         ledger_before_run: int | None = None,
+        issues: DataFrame | None = None,
     ):
         self.spark = spark
         self.inputs = inputs
@@ -73,6 +74,7 @@ class ExportContext:
         self._scope = scope
         self._parent = parent
         self.ledger_before_run = ledger_before_run
+        self._given = issues  # first valid fetches that are known already
 
     def for_keys(self, keys: DataFrame) -> "ExportContext":
         """A context whose issues are only those with the given keys (users,
@@ -139,6 +141,8 @@ class ExportContext:
         """First valid fetch of every key, checkpointed."""
         if self._parent is not None:
             return self._parent.all_issues
+        if self._given is not None:
+            return self._given
         return cut_lineage(first_valid_fetches(self.inputs.fetches))
 
     @cached_property

@@ -40,24 +40,12 @@ MANIFEST_SCHEMA = (
 )
 
 
-def remaining_issue_keys(ctx: ExportContext, traverse_exported: bool = False) -> DataFrame:
-    blocked = ctx.imported_ledger_keys if traverse_exported else ctx.ledger_keys
-    return ctx.all_issues.select("key").join(blocked, "key", "left_anti")
-
-
-def plan_closure(ctx: ExportContext, exports: DataFrame, traverse_exported: bool = False) -> DataFrame:
-    """(export, key, hop) for the exports listed in `exports` (one column, export).
-
-    With traverse_exported, keys our own earlier runs exported are walked
-    through (so issues linked to them are reached) but left out of the result.
-    """
-    remaining = cut_lineage(remaining_issue_keys(ctx, traverse_exported))
+def plan_closure(ctx: ExportContext, exports: DataFrame) -> DataFrame:
+    """(export, key, hop) for the exports listed in `exports` (one column, export)."""
+    remaining = cut_lineage(lk.remaining_issues(ctx.all_issues.select("key"), ctx.ledger_keys))
     edges = ctx.links.join(remaining.select(F.col("key").alias("owner_key")), "owner_key", "left_semi")
     seeds = remaining.select(key_project("key").alias("export"), "key").join(exports, "export", "left_semi")
-    closure = lk.link_closure(remaining, edges, seeds, ctx.cfg.max_hops)
-    if traverse_exported:
-        closure = closure.join(ctx.state_ledger.select("export", "key"), ["export", "key"], "left_anti")
-    return closure
+    return lk.link_closure(remaining, edges, seeds, ctx.cfg.max_hops)
 
 
 def id_bases(ctx: ExportContext) -> DataFrame:
@@ -67,11 +55,16 @@ def id_bases(ctx: ExportContext) -> DataFrame:
     )
 
 
-def plan_membership(ctx: ExportContext, exports: DataFrame, traverse_exported: bool = False) -> DataFrame:
-    """(export, key, hop, project, number, external_id), checkpointed."""
-    closure = plan_closure(ctx, exports, traverse_exported)
-    bases = id_bases(ctx)
-    return cut_lineage(lk.assign_external_ids(closure, bases.select("export", "id_base")))
+def numbered_members(ctx: ExportContext, members: DataFrame) -> DataFrame:
+    """(export, key, hop, project, number, external_id) of members (export, key, hop), checkpointed.
+
+    Ids continue after those our earlier runs committed."""
+    return cut_lineage(lk.assign_external_ids(members, id_bases(ctx).select("export", "id_base")))
+
+
+def plan_membership(ctx: ExportContext, exports: DataFrame) -> DataFrame:
+    """Numbered members of the exports listed in `exports`."""
+    return numbered_members(ctx, plan_closure(ctx, exports))
 
 
 class ExportPlan:
@@ -81,17 +74,14 @@ class ExportPlan:
     only the links or the membership never serialises or packs records.
     """
 
-    def __init__(
-        self, ctx: ExportContext, exports: DataFrame, documents: DataFrame, traverse_exported: bool = False
-    ):
+    def __init__(self, ctx: ExportContext, exports: DataFrame, documents: DataFrame):
         self.ctx = ctx
         self.exports = exports  # projects to plan for
         self.documents = documents  # those of them that have a document, and so can be written
-        self.traverse_exported = traverse_exported
 
     @cached_property
     def membership(self) -> DataFrame:
-        return plan_membership(self.ctx, self.exports, self.traverse_exported)
+        return plan_membership(self.ctx, self.exports)
 
     @cached_property
     def scoped(self) -> ExportContext:
@@ -137,39 +127,43 @@ class ExportPlan:
         )
 
     @cached_property
-    def _id_map(self) -> DataFrame:
+    def id_map(self) -> DataFrame:
+        """export, key, external_id of members and of what earlier runs exported."""
         earlier = self.ctx.state_ledger.where(F.col("external_id").isNotNull()).select("export", "key", "external_id")
         return self.membership.select("export", "key", "external_id").unionByName(earlier)
 
+    @property
+    def rejects(self) -> DataFrame:
+        """key, reason, missing of members that lack a required member."""
+        return self.scoped.rejects
+
     @cached_property
     def _owners(self) -> DataFrame:
         return self.membership.select("export", F.col("key").alias("owner_key"))
 
     @cached_property
     def links(self) -> DataFrame:
-        resolved = lk.resolve_link_ids(self.scoped.links, self._id_map).join(
+        resolved = lk.resolve_link_ids(self.scoped.links, self.id_map).join(
             self._owners, ["export", "owner_key"], "left_semi"
         )
         return cut_lineage(lk.export_links(lk.dedupe_links(resolved)), "links")
 
     @cached_property
     def dangling(self) -> DataFrame:
-        return lk.dangling_links(self.scoped.links, self._id_map, self.ctx.ledger_keys).join(
+        return lk.dangling_links(self.scoped.links, self.id_map, self.ctx.ledger_keys).join(
             self._owners, ["export", "owner_key"], "left_semi"
         )
 
 
-def build_plan(
-    ctx: ExportContext, project_keys: list[str] | None = None, traverse_exported: bool = False
-) -> ExportPlan:
+def build_plan(ctx: ExportContext, project_keys: list[str] | None = None) -> ExportPlan:
     """Plan exports for the given project keys (default: every project with a document).
 
     A project without a document has members, links and sizes, but no batches."""
     documents = scan_projects(ctx.inputs.projects).select(F.col("key").alias("export"), "doc")
     if project_keys is None:
-        return ExportPlan(ctx, documents.select("export"), documents, traverse_exported)
+        return ExportPlan(ctx, documents.select("export"), documents)
     wanted = ctx.spark.createDataFrame([(k,) for k in project_keys], "export string")
-    return ExportPlan(ctx, wanted, documents.join(wanted, "export", "left_semi"), traverse_exported)
+    return ExportPlan(ctx, wanted, documents.join(wanted, "export", "left_semi"))
 
 
 def batch_table(plan: ExportPlan) -> DataFrame:
@@ -279,8 +273,6 @@ def run_export(
     out_dir: str,
     project_keys: list[str] | None = None,
     stop_before_ledger: bool = False,
-    run_id: int | None = None,
-    traverse_exported: bool = False,
 ) -> DataFrame:
     """Run one export job over the context; returns the manifest of written files.
 
@@ -289,11 +281,15 @@ def run_export(
     """
     if ctx.state_dir is None:
         raise ValueError("run_export needs a context with a state_dir")
-    sd = ctx.state_dir.rstrip("/")
-    if run_id is None:
-        run_id = state.next_run_id(spark, ctx.state_dir)
-    plan = build_plan(ctx, project_keys, traverse_exported)
+    plan = build_plan(ctx, project_keys)
     plan.exports = plan.documents.select("export")  # the rest can't be written
+    return write_export(plan, out_dir, state.next_run_id(spark, ctx.state_dir), stop_before_ledger)
+
+
+def write_export(plan: ExportPlan, out_dir: str, run_id: int, stop_before_ledger: bool = False) -> DataFrame:
+    """Write a plan's files, then the run's state, then its ledger rows; returns the manifest."""
+    ctx = plan.ctx
+    spark, sd = ctx.spark, ctx.state_dir.rstrip("/")
     manifest = write_files(plan, out_dir)
     if manifest.isEmpty():
         return spark.createDataFrame([], MANIFEST_SCHEMA)
@@ -302,7 +298,7 @@ def run_export(
     refreshed = idn.refresh_user_state(plan.scoped.identities, ctx.stored_flags, ctx.stored_accounts, ctx.cfg)
     state.write_user_state(spark, cut_lineage(refreshed), ctx.state_dir)
     export_counts(plan).write.mode("overwrite").parquet(f"{sd}/counts/run_id={run_id}")
-    plan.scoped.rejects.write.mode("overwrite").parquet(f"{sd}/rejects/run_id={run_id}")
+    plan.rejects.write.mode("overwrite").parquet(f"{sd}/rejects/run_id={run_id}")
     _, failed = split_failed_responses(ctx.inputs.fetches)
     failed.write.mode("overwrite").parquet(f"{sd}/failed_fetches/run_id={run_id}")
     if not stop_before_ledger:
