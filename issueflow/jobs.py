@@ -20,6 +20,7 @@ from issueflow.operators import custom_fields as cf
 from issueflow.operators import identity as idn
 from issueflow.operators import issues as iss
 from issueflow.operators import links as lk
+from issueflow.operators import privacy as prv
 from issueflow.operators import records as rec
 from issueflow.plans import export as ex
 from issueflow.plans.context import ExportContext, Inputs
@@ -220,10 +221,17 @@ def resolve_users(spark: SparkSession, root: str, mode: str = "cloud") -> DataFr
 
 
 def user_identity_map(spark: SparkSession, root: str, mode: str = "cloud") -> DataFrame:
+    """The identity of every distinct user that issues name by an object; bare picker texts are none."""
     ctx = _ctx(spark, root, mode)
-    return ctx.identities.df.where(F.col("user_key").isNotNull() | F.col("email").isNotNull()).select(
-        "user_key", "email", "identity", "rule"
-    )
+    users = ctx.resolved_refs.where(~F.col("u.empty") & ~F.col("u.bare"))
+    return users.select("u.user_key", "u.email", "identity", "rule").distinct()
+
+
+def privacy_audit(spark: SparkSession, root: str, mode: str = "cloud") -> DataFrame:
+    """Where exported text still names people whom the export anonymises: item, place and term."""
+    ctx = _ctx(spark, root, mode)
+    texts = prv.exported_texts(ctx.records).unionByName(prv.project_texts(cat.scan_projects(ctx.inputs.projects)))
+    return prv.find_terms(texts, prv.anonymised_terms(ctx.resolved_refs, ctx.cfg.placeholder))
 
 
 def user_rule_counts(
@@ -460,6 +468,17 @@ def export_project(
     return ex.run_export(spark, ctx, out_dir or scratch_path(spark, "out"), [project_key])
 
 
+def export_from_files(
+    spark: SparkSession, folder: str, project_key: str = DEFAULT_PROJECT, mode: str = "cloud",
+    out_dir: str | None = None, state_dir: str | None = None, **cfg,
+) -> DataFrame:
+    """export_project() over landed JSON responses and text state files; one row per written issue."""
+    ctx = ExportContext(spark, Inputs.from_files(spark, folder), ExportConfig(mode=mode, **cfg), state_dir or scratch_path(spark, "state"))
+    out = out_dir or scratch_path(spark, "out")
+    ex.run_export(spark, ctx, out, [project_key])
+    return ex.read_batch_files(spark, out, ctx.cfg.prefix)
+
+
 def export_all_projects(
     spark: SparkSession, root: str, project_keys: list[str] | None = None, mode: str = "cloud",
     out_dir: str | None = None, state_dir: str | None = None, **cfg,

@@ -31,35 +31,39 @@ from issueflow.operators.lookups import Lookup
 _EMPTY_OBJECT = r"^\s*\{\s*\}\s*$"
 
 
-def user_from_json(text: Column, cfg: ExportConfig) -> Column:
-    """struct(empty, user_key, email) of a user given as JSON text."""
-    u = F.from_json(text, schemas.USER_DDL)
-    empty = text.isNull() | (F.trim(text) == "null") | text.rlike(_EMPTY_OBJECT) | u.isNull()
+def _user(u: Column, empty: Column, cfg: ExportConfig) -> Column:
+    given = lambda value: F.when(~empty, value)
     return F.struct(
         empty.alias("empty"),
-        F.when(~empty, u[cfg.user_key_member]).alias("user_key"),
-        F.when(~empty, u["emailAddress"]).alias("email"),
+        given(u[cfg.user_key_member]).alias("user_key"),
+        given(u["emailAddress"]).alias("email"),
+        given(u["accountId"]).alias("account_id"),
+        given(u["name"]).alias("name"),
+        F.lit(False).alias("bare"),
     )
 
 
+def user_from_json(text: Column, cfg: ExportConfig) -> Column:
+    """struct(empty, user_key, email, account_id, name, bare) of a user given as JSON text."""
+    u = F.from_json(text, schemas.USER_DDL)
+    return _user(u, text.isNull() | (F.trim(text) == "null") | text.rlike(_EMPTY_OBJECT) | u.isNull(), cfg)
+
+
 def user_from_struct(u: Column, cfg: ExportConfig) -> Column:
-    """struct(empty, user_key, email) of a user given as a struct."""
-    empty = u.isNull() | (
-        u["accountId"].isNull() & u["name"].isNull() & u["emailAddress"].isNull()
-    )
-    return F.struct(
-        empty.alias("empty"),
-        F.when(~empty, u[cfg.user_key_member]).alias("user_key"),
-        F.when(~empty, u["emailAddress"]).alias("email"),
-    )
+    """The same of a user given as a struct."""
+    return _user(u, u.isNull() | (u["accountId"].isNull() & u["name"].isNull() & u["emailAddress"].isNull()), cfg)
 
 
 def user_from_bare_value(text: Column) -> Column:
-    """A user-picker value that is not an object: a user with only that email and no key."""
+    """The same of a user-picker value that is not an object: a user with only that email and no key."""
+    none = F.lit(None).cast("string")
     return F.struct(
         F.lit(False).alias("empty"),
-        F.lit(None).cast("string").alias("user_key"),
+        none.alias("user_key"),
         F.get_json_object(F.concat(F.lit("["), text, F.lit("]")), "$[0]").alias("email"),
+        none.alias("account_id"),
+        none.alias("name"),
+        F.lit(True).alias("bare"),
     )
 
 
@@ -155,7 +159,7 @@ def resolve_pairs(
 
 
 def user_references(issues: DataFrame, custom_values: DataFrame | None, cfg: ExportConfig) -> DataFrame:
-    """Every user reference of the issues: key, role, pos, sub, u (empty, user_key, email).
+    """Every user reference of the issues: key, role, pos, sub, u (see user_from_json).
 
     Roles: reporter, assignee, attachment (pos), comment (pos), history (pos),
     and the user pickers (userpicker, multiuserpicker; sub is the field id).

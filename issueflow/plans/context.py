@@ -20,7 +20,7 @@ from issueflow.operators import records as rec
 from issueflow.operators.links import extract_links
 from issueflow.operators.lookups import Lookup
 from issueflow.session import cut_lineage
-from issueflow.sources import state
+from issueflow.sources import files, state
 from issueflow.sources.catalog import allowed_fields
 from issueflow.sources.issues import first_valid_fetches
 from issueflow.sources.tables import read_table
@@ -52,6 +52,23 @@ class Inputs:
             ledger_lines=read_table(spark, root, "ledger_lines", optional=True),
         )
 
+    @classmethod
+    def from_files(cls, spark: SparkSession, folder: str) -> "Inputs":
+        """The same inputs from landed JSON responses and text state files."""
+        record = lambda name: files.read_records(spark, folder, name)
+        lines = lambda name: files.read_lines(spark, folder, name)
+        return cls(
+            fetches=files.read_issue_responses(spark, f"{folder.rstrip('/')}/issue_fetches.json"),
+            pages=record("search_pages"),
+            catalog=record("field_catalog"),
+            projects=record("projects"),
+            profiles=record("user_profiles"),
+            searches=record("account_searches"),
+            exemption_lines=lines("exemption_lines"),
+            account_lines=lines("account_lines"),
+            ledger_lines=lines("ledger_lines"),
+        )
+
 
 class ExportContext:
     """Pieces of an export; `state_dir`, when given, adds our own stored state."""

@@ -320,6 +320,8 @@ def incomplete_runs(spark: SparkSession, state_dir: str) -> list[int]:
 def read_batch_files(spark: SparkSession, out_dir: str, prefix: str) -> DataFrame:
     """key, external_id, batch_no of every issue in the batch files of out_dir."""
     schema = "issues ARRAY<STRUCT<key: STRING, externalId: STRING>>"
+    if not any(name.startswith(f"{prefix}_") for name in state.list_files(spark, out_dir)):
+        return spark.createDataFrame([], "key string, external_id bigint, batch_no bigint")
     files = spark.read.schema(schema).option("multiLine", True).json(f"{out_dir.rstrip('/')}/{prefix}_*_batch_*.json")
     name = F.regexp_extract(F.input_file_name(), r"_batch_(\d+)\.json$", 1).cast("bigint")
     return files.select(name.alias("batch_no"), F.explode("issues").alias("i")).select(

@@ -33,13 +33,14 @@ EXEMPTION_SCHEMA = "user_key STRING, exempt BOOLEAN"
 ACCOUNT_SCHEMA = "email STRING, account_id STRING"
 
 
-def _strip(col: F.Column) -> F.Column:
+def strip(col: F.Column) -> F.Column:
+    """Text without white space at its ends."""
     return F.regexp_replace(col, f"^{_WS}+|{_WS}+$", "")
 
 
 def _split_pairs(lines: DataFrame) -> DataFrame:
     """(line_no, k, v): stripped lines split at their first comma; lines without one are skipped."""
-    stripped = lines.select("line_no", _strip(F.col("line")).alias("s"))
+    stripped = lines.select("line_no", strip(F.col("line")).alias("s"))
     return stripped.where(F.instr("s", ",") > 0).select(
         "line_no",
         F.substring_index("s", ",", 1).alias("k"),
@@ -97,6 +98,13 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     return [s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory()]
 
 
+def list_files(spark: SparkSession, path: str) -> list[str]:
+    fs, p = _fs(spark, path)
+    if not fs.exists(p):
+        return []
+    return [s.getPath().getName() for s in fs.listStatus(p) if s.isFile()]
+
+
 def touch(spark: SparkSession, path: str) -> None:
     fs, p = _fs(spark, path)
     fs.create(p, True).close()
