@@ -36,8 +36,17 @@ from issueflow.sources.tables import read_table
 DEFAULT_PROJECT = "CORE"
 
 
-def _ctx(spark, root, mode="cloud", state_dir=None, **cfg) -> ExportContext:
-    return ExportContext.from_folder(spark, root, ExportConfig(mode=mode, **cfg), state_dir)
+def _ctx(spark, root, mode="cloud", state_dir=None, members=None, changelog=True, **cfg) -> ExportContext:
+    """The tables of a folder; members and changelog tell what the job needs of issue documents."""
+    return ExportContext(spark, Inputs.load(spark, root), ExportConfig(mode=mode, **cfg), state_dir, members=members, changelog=changelog)
+
+
+def _keys(spark: SparkSession, root: str, project_key: str | None = None) -> DataFrame:
+    """key and seq of the first valid fetches, of one project or of all."""
+    fetches = read_table(spark, root, "issue_fetches").where(src.is_valid_fetch())
+    if project_key is not None:
+        fetches = fetches.where(key_project("key") == project_key)
+    return fetches.groupBy("key").agg(F.min("seq").alias("seq"))
 
 
 # --- scans ----------------------------------------------------------------
@@ -99,35 +108,33 @@ def migrate_state_files(spark: SparkSession, root: str, state_dir: str | None =
 
 
 def filter_project(spark: SparkSession, root: str, project_key: str = DEFAULT_PROJECT) -> DataFrame:
-    return iss.filter_project(_ctx(spark, root).issues, project_key)
+    return iss.filter_project(_keys(spark, root, project_key), project_key)
 
 
 def order_issues(spark: SparkSession, root: str, project_key: str = DEFAULT_PROJECT) -> DataFrame:
-    return iss.order_issues(_ctx(spark, root).issues, project_key)
+    return iss.order_issues(_keys(spark, root, project_key), project_key)
 
 
 def page_issues(
     spark: SparkSession, root: str, project_key: str = DEFAULT_PROJECT, start_at: int = 0, max_results: int = 100
 ) -> DataFrame:
-    return iss.page_issues(_ctx(spark, root).issues, project_key, start_at, max_results)
+    return iss.page_issues(_keys(spark, root, project_key), project_key, start_at, max_results)
 
 
 def hydrate_issues(spark: SparkSession, root: str) -> DataFrame:
-    ctx = _ctx(spark, root)
-    listed = cat.scan_search_pages(ctx.inputs.pages)
-    return iss.hydrate_issues(listed, ctx.issues)
+    return iss.hydrate_issues(cat.scan_search_pages(read_table(spark, root, "search_pages", optional=True)), _keys(spark, root))
 
 
 def listing_gaps(spark: SparkSession, root: str) -> DataFrame:
     """Per listing run: keys listed but not fetched validly, and the shortfall against the total."""
-    ctx = _ctx(spark, root)
-    listed = cat.scan_search_pages(ctx.inputs.pages)
+    all_pages = read_table(spark, root, "search_pages", optional=True)
+    listed = cat.scan_search_pages(all_pages)
     keys = listed.select("run_id", "key").distinct()
-    matched = keys.join(ctx.issues.select("key"), "key", "left_semi")
+    matched = keys.join(_keys(spark, root), "key", "left_semi")
     runs = listed.groupBy("run_id").agg(F.first("project").alias("project"), F.first("total").alias("total"))
     n_listed = keys.groupBy("run_id").agg(F.count(F.lit(1)).alias("n_listed"))
     n_fetched = matched.groupBy("run_id").agg(F.count(F.lit(1)).alias("n_fetched"))
-    pages = ctx.inputs.pages.groupBy("run_id").agg(
+    pages = all_pages.groupBy("run_id").agg(
         F.first("project").alias("p_project"), F.min_by("total", "page_id").alias("p_total")
     )
     out = pages.join(runs, "run_id", "left").join(n_listed, "run_id", "left").join(n_fetched, "run_id", "left")
@@ -160,13 +167,16 @@ SELECT runs.run_id, runs.project, runs.total,
 FROM runs LEFT JOIN counts ON counts.run_id = runs.run_id"""
 
 
-def project_issue_fields(spark: SparkSession, root: str) -> DataFrame:
-    accepted, _ = iss.project_issue_fields(_ctx(spark, root).issues)
+def project_issue_fields(spark: SparkSession, root: str, rejects_dir: str | None = None) -> DataFrame:
+    """Complete issues in the export's shape. Those that lack a required member are written to rejects_dir."""
+    ctx = _ctx(spark, root, members=iss.SYSTEM_MEMBERS, changelog=False)
+    accepted, rejects = iss.project_issue_fields(ctx.issues)
+    rejects.write.mode("overwrite").parquet(rejects_dir or scratch_path(spark, "rejects"))
     return accepted
 
 
 def pluck_names(spark: SparkSession, root: str) -> DataFrame:
-    return iss.pluck_names(_ctx(spark, root).issues)
+    return iss.pluck_names(_ctx(spark, root, members=("versions", "fixVersions", "components"), changelog=False).issues)
 
 
 def _roles(ctx: ExportContext, role: str) -> DataFrame:
@@ -174,7 +184,7 @@ def _roles(ctx: ExportContext, role: str) -> DataFrame:
 
 
 def map_attachments(spark: SparkSession, root: str, mode: str = "cloud") -> DataFrame:
-    ctx = _ctx(spark, root, mode)
+    ctx = _ctx(spark, root, mode, members=("attachment",), changelog=False)
     raw = iss.raw_attachments(ctx.issues)
     return raw.join(_roles(ctx, "attachment"), ["key", "pos"], "left").select(
         "key", "pos", "name", F.col("identity").alias("attacher"), "created", "uri", "description"
@@ -182,7 +192,7 @@ def map_attachments(spark: SparkSession, root: str, mode: str = "cloud") -> Data
 
 
 def map_comments(spark: SparkSession, root: str, mode: str = "cloud") -> DataFrame:
-    ctx = _ctx(spark, root, mode)
+    ctx = _ctx(spark, root, mode, members=("comment",), changelog=False)
     raw = iss.raw_comments(ctx.issues)
     return raw.join(_roles(ctx, "comment"), ["key", "pos"], "left").select(
         "key", "pos", "body", F.col("identity").alias("author"), "created"
@@ -190,7 +200,7 @@ def map_comments(spark: SparkSession, root: str, mode: str = "cloud") -> DataFra
 
 
 def map_history(spark: SparkSession, root: str, mode: str = "cloud") -> DataFrame:
-    ctx = _ctx(spark, root, mode)
+    ctx = _ctx(spark, root, mode, members=())
     items = iss.raw_history_items(ctx.issues)
     authors = _roles(ctx, "history").withColumnRenamed("pos", "hpos")
     return items.join(authors, ["key", "hpos"], "left").select(
@@ -216,7 +226,7 @@ def map_accounts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def resolve_users(spark: SparkSession, root: str, mode: str = "cloud") -> DataFrame:
-    ctx = _ctx(spark, root, mode)
+    ctx = _ctx(spark, root, mode, members=("reporter", "assignee"), changelog=False)
     return ctx.resolved_refs.where(F.col("role").isin("reporter", "assignee")).select("key", "role", "identity")
 
 
@@ -237,7 +247,7 @@ def privacy_audit(spark: SparkSession, root: str, mode: str = "cloud") -> DataFr
 def user_rule_counts(
     spark: SparkSession, root: str, project_key: str = DEFAULT_PROJECT, mode: str = "cloud"
 ) -> DataFrame:
-    ctx = _ctx(spark, root, mode)
+    ctx = _ctx(spark, root, mode, members=("reporter",), changelog=False).for_keys(_keys(spark, root, project_key))
     seeds = ctx.resolved_refs.where(
         (F.col("role") == "reporter") & (key_project("key") == F.lit(project_key))
     )
@@ -248,8 +258,8 @@ def anonymised_issue_listing(
     spark: SparkSession, root: str, project_key: str = DEFAULT_PROJECT, mode: str = "cloud"
 ) -> DataFrame:
     """One project's issues, highest key first, with non-exempt reporters anonymised."""
-    ctx = _ctx(spark, root, mode)
-    ordered = iss.order_issues(ctx.issues, project_key)
+    ctx = _ctx(spark, root, mode, members=("status", "reporter"), changelog=False)
+    ordered = iss.order_issues(_keys(spark, root, project_key), project_key)
     scoped = ctx.for_keys(ordered)
     status = scoped.issues.select(
         "key", F.from_json(F.try_element_at("fields", F.lit("status")), "struct<name:string>")["name"].alias("status")
@@ -259,7 +269,7 @@ def anonymised_issue_listing(
 
 
 def resolve_user_fields(spark: SparkSession, root: str, mode: str = "cloud") -> DataFrame:
-    ctx = _ctx(spark, root, mode)
+    ctx = _ctx(spark, root, mode, members=("customfield_",), changelog=False)
     fields = ctx.unwrapped.where(
         F.col("field_type").endswith(":userpicker") | F.col("field_type").endswith(":multiuserpicker")
     ).select("key", "field_id")
@@ -273,7 +283,12 @@ def refresh_user_state(
     spark: SparkSession, root: str, project_key: str = DEFAULT_PROJECT, mode: str = "datacenter",
     state_dir: str | None = None,
 ) -> DataFrame:
-    """Stored entries, from state_dir if it has any, and those the project's issues add."""
+    """Stored entries, from state_dir if it has any, and those the project's issues add. Accounts only matter in datacenter mode."""
+    refreshed = _refreshed(spark, root, project_key, mode, state_dir)
+    return refreshed if mode == "datacenter" else refreshed.where("kind = 'exemption'")
+
+
+def _refreshed(spark: SparkSession, root: str, project_key: str, mode: str, state_dir: str | None) -> DataFrame:
     ctx = _ctx(spark, root, mode, state_dir)
     plan = ex.build_plan(ctx, [project_key])
     return idn.refresh_user_state(plan.scoped.identities, ctx.stored_flags, ctx.stored_accounts, ctx.cfg)
@@ -284,7 +299,7 @@ def write_user_state(
     state_dir: str | None = None,
 ) -> DataFrame:
     sd = state_dir or scratch_path(spark, "state")
-    refreshed = cut_lineage(refresh_user_state(spark, root, project_key, mode, sd), "user-state")
+    refreshed = cut_lineage(_refreshed(spark, root, project_key, mode, sd), "user-state")
     _, counts = state.write_user_state(spark, refreshed, sd)
     return counts
 
@@ -297,35 +312,38 @@ def allowed_fields(spark: SparkSession, root: str) -> DataFrame:
 
 
 def unpivot_custom_fields(spark: SparkSession, root: str) -> DataFrame:
-    return _ctx(spark, root).unpivoted
+    return _ctx(spark, root, members=("customfield_",), changelog=False).unpivoted
 
 
 def attach_field_catalog(spark: SparkSession, root: str) -> DataFrame:
-    return _ctx(spark, root).attached.select("key", "field_id", "pos", "field_name", "field_type")
+    return _ctx(spark, root, members=("customfield_",), changelog=False).attached.select("key", "field_id", "pos", "field_name", "field_type")
 
 
 def unwrap_field_values(spark: SparkSession, root: str) -> DataFrame:
-    return _ctx(spark, root).unwrapped.select("key", "field_id", F.col("unwrapped_json").alias("value_json"))
+    return _ctx(spark, root, members=("customfield_",), changelog=False).unwrapped.select("key", "field_id", F.col("unwrapped_json").alias("value_json"))
 
 
 def format_datetime_fields(spark: SparkSession, root: str) -> DataFrame:
-    return cf.format_datetime_fields(_ctx(spark, root).unwrapped)
+    return cf.format_datetime_fields(_ctx(spark, root, members=("customfield_",), changelog=False).unwrapped)
 
 
 def collect_custom_fields(spark: SparkSession, root: str, mode: str = "cloud") -> DataFrame:
-    return _ctx(spark, root, mode).collected
+    return _ctx(spark, root, mode, members=("customfield_",), changelog=False).collected
 
 
 def field_usage_profile(spark: SparkSession, root: str) -> DataFrame:
-    ctx = _ctx(spark, root)
+    ctx = _ctx(spark, root, members=("customfield_",), changelog=False)
     return cf.field_usage_profile(ctx.attached, ctx.allowed.df)
 
 
 # --- records --------------------------------------------------------------
 
 
-def map_issue_documents(spark: SparkSession, root: str, mode: str = "cloud") -> DataFrame:
-    return rec.flat_records(_ctx(spark, root, mode).records)
+def map_issue_documents(spark: SparkSession, root: str, mode: str = "cloud", rejects_dir: str | None = None) -> DataFrame:
+    """Every complete issue's export record, counted. Those that lack a required member are written to rejects_dir."""
+    ctx = _ctx(spark, root, mode)
+    ctx.rejects.write.mode("overwrite").parquet(rejects_dir or scratch_path(spark, "rejects"))
+    return rec.flat_records(ctx.records)
 
 
 def _plan(spark, root, project_key, mode="cloud", **cfg) -> ex.ExportPlan:
@@ -376,8 +394,7 @@ def extract_links(spark: SparkSession, root: str) -> DataFrame:
 
 
 def skip_processed(spark: SparkSession, root: str) -> DataFrame:
-    ctx = _ctx(spark, root)
-    return lk.remaining_issues(ctx.issues.select("key"), ctx.ledger_keys)
+    return lk.remaining_issues(_keys(spark, root).select("key"), _ctx(spark, root).ledger_keys)
 
 
 def link_closure(spark: SparkSession, root: str, project_key: str = DEFAULT_PROJECT) -> DataFrame:

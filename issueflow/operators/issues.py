@@ -17,6 +17,10 @@ from issueflow.sources.catalog import LISTED_KEYS_CTE
 from issueflow.sources.issues import FIRST_VALID_FETCH_CTE
 
 REQUIRED_MEMBERS = ("status", "issuetype", "created", "updated")
+SYSTEM_MEMBERS = (
+    *REQUIRED_MEMBERS, "priority", "description", "labels", "resolution", "resolutiondate", "duedate", "versions", "summary",
+    "fixVersions", "components",
+)
 
 
 def filter_project(issues: DataFrame, project_key: str) -> DataFrame:

@@ -1,16 +1,18 @@
 """Shared, lazily built pieces of an export over one folder of landed tables.
 
-Each piece is computed once per context. The first valid fetch per key is
-checkpointed because every other piece (links, users, custom fields,
-records) starts from it.
+Each piece is computed once per context. Keys and links come from narrow
+outlines of all issues. Documents are read for the issues of the context alone,
+with the members it needs, and checkpointed because every other piece (users,
+custom fields, records) starts from them.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, reduce
+from operator import or_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from issueflow.config import ExportConfig
@@ -83,6 +85,8 @@ class ExportContext:
         parent: "ExportContext | None" = None,
         ledger_before_run: int | None = None,
         issues: DataFrame | None = None,
+        members: tuple[str, ...] | None = None,
+        changelog: bool = True,
     ):
         self.spark = spark
         self.inputs = inputs
@@ -92,13 +96,15 @@ class ExportContext:
         self._parent = parent
         self.ledger_before_run = ledger_before_run
         self._given = issues  # first valid fetches that are known already
+        self._members = members  # the only members of fields that are needed; one ending in _ names all that begin so
+        self._changelog = changelog
 
     def for_keys(self, keys: DataFrame) -> "ExportContext":
         """A context whose issues are only those with the given keys (users,
         custom fields and records are then built for those issues alone)."""
         return ExportContext(
             self.spark, self.inputs, self.cfg, self.state_dir, keys.select("key").distinct(), self,
-            self.ledger_before_run,
+            self.ledger_before_run, self._given, self._members, self._changelog,
         )
 
     @classmethod
@@ -153,24 +159,40 @@ class ExportContext:
         )
 
     # --- issues -------------------------------------------------------
-    @cached_property
-    def all_issues(self) -> DataFrame:
-        """First valid fetch of every key, checkpointed."""
+    def _carried(self) -> dict[str, Column]:
+        fields = F.col("fields")
+        if self._members is not None:
+            needed = lambda k: reduce(or_, [k.startswith(m) if m.endswith("_") else k == m for m in self._members], F.lit(False))
+            fields = F.transform_values("fields", lambda k, text: F.when(needed(k), text))  # the rest keep their places
+        changelog = F.col("changelog") if self._changelog else F.lit(None).cast(self.inputs.fetches.schema["changelog"].dataType)
+        return {"fetched_at": F.col("fetched_at"), "fields": fields, "changelog": changelog}
+
+    @cached_property
+    def outlines(self) -> DataFrame:
+        """key, seq and link entries of the first valid fetch of every key: enough to
+        find out what an export holds before any document is read."""
         if self._parent is not None:
-            return self._parent.all_issues
+            return self._parent.outlines.join(self._scope, "key", "left_semi")
         if self._given is not None:
             return self._given
-        return cut_lineage(first_valid_fetches(self.inputs.fetches))
+        links = F.map_filter("fields", lambda k, _: k == "issuelinks")
+        return cut_lineage(first_valid_fetches(self.inputs.fetches, {"fields": links}), "outlines")
 
     @cached_property
     def issues(self) -> DataFrame:
-        if self._scope is None:
-            return self.all_issues
-        return cut_lineage(self.all_issues.join(self._scope, "key", "left_semi"))
+        """First valid fetch of every key of the context, checkpointed: key, seq, fetched_at,
+        fields and changelog, with the members that are needed."""
+        if self._given is not None:
+            return self._given if self._scope is None else cut_lineage(self._given.join(self._scope, "key", "left_semi"))
+        fetches = self.inputs.fetches
+        if self._scope is not None:
+            taken = Lookup(self.outlines.select("key", "seq"), self.cfg.broadcast_rows)
+            fetches = taken.join(fetches, ["key", "seq"], "left_semi")
+        return cut_lineage(first_valid_fetches(fetches, self._carried()), "issues")
 
     @cached_property
     def links(self) -> DataFrame:
-        return extract_links(self.issues)
+        return extract_links(self.outlines)
 
     # --- custom fields ------------------------------------------------
     @cached_property

@@ -42,7 +42,7 @@ MANIFEST_SCHEMA = (
 
 def plan_closure(ctx: ExportContext, exports: DataFrame) -> DataFrame:
     """(export, key, hop) for the exports listed in `exports` (one column, export)."""
-    remaining = cut_lineage(lk.remaining_issues(ctx.all_issues.select("key"), ctx.ledger_keys))
+    remaining = cut_lineage(lk.remaining_issues(ctx.outlines.select("key"), ctx.ledger_keys))
     edges = ctx.links.join(remaining.select(F.col("key").alias("owner_key")), "owner_key", "left_semi")
     seeds = remaining.select(key_project("key").alias("export"), "key").join(exports, "export", "left_semi")
     return lk.link_closure(remaining, edges, seeds, ctx.cfg.max_hops)
@@ -234,7 +234,7 @@ def export_counts(plan: ExportPlan) -> DataFrame:
     )
     fetched = (
         listed_latest.select("export", "key").distinct()
-        .join(ctx.all_issues.select("key"), "key", "left_semi")
+        .join(ctx.outlines.select("key"), "key", "left_semi")
         .groupBy("export").agg(F.count(F.lit(1)).alias("n_fetched"))
     )
     m = plan.membership.groupBy("export").agg(
@@ -243,8 +243,7 @@ def export_counts(plan: ExportPlan) -> DataFrame:
     nl = plan.links.groupBy("export").agg(F.count(F.lit(1)).alias("n_links"))
     nd = plan.dangling.groupBy("export").agg(F.count(F.lit(1)).alias("n_dangling"))
     n_allowed = F.lit(ctx.allowed.rows).cast("bigint")
-    base = plan.documents.select("export")
-    out = base
+    out = plan.exports
     for part in (listed_counts, fetched, m, nl, nd):
         out = out.join(part, "export", "left")
     return out.select(
@@ -261,7 +260,7 @@ def export_counts(plan: ExportPlan) -> DataFrame:
 def reject_report(plan: ExportPlan) -> DataFrame:
     """export, key, member, seq: required members that keep an issue out of its export's files."""
     missing = plan.scoped.rejects.select("key", F.explode("missing").alias("member"))
-    taken = plan.scoped.issues.select("key", "seq")
+    taken = plan.scoped.outlines.select("key", "seq")
     return plan.membership.select("export", "key").join(missing, "key").join(taken, "key").select(
         "export", "key", "member", "seq"
     )
@@ -283,7 +282,8 @@ def run_export(
         raise ValueError("run_export needs a context with a state_dir")
     plan = build_plan(ctx, project_keys)
     plan.exports = plan.documents.select("export")  # the rest can't be written
-    return write_export(plan, out_dir, state.next_run_id(spark, ctx.state_dir), stop_before_ledger)
+    stopped = incomplete_runs(spark, ctx.state_dir)
+    return write_export(plan, out_dir, stopped[-1] if stopped else state.next_run_id(spark, ctx.state_dir), stop_before_ledger)
 
 
 def write_export(plan: ExportPlan, out_dir: str, run_id: int, stop_before_ledger: bool = False) -> DataFrame:
