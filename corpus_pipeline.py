@@ -49,10 +49,8 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Dat
 
 def encode_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """doc_id, source, n_tokens and ids of every row, and whether the ids decode to its text."""
-    use = jobs.tokenizer(spark)
-    encoded = docs.select("doc_id", "source", "text", use.encode(F.col("text")).alias("ids"))
-    same = use.decode(F.col("ids")) == F.coalesce("text", F.lit("")).cast("binary")
-    return encoded.select("doc_id", "source", F.size("ids").alias("n_tokens"), "ids", same.alias("round_trip"))
+    encoded = docs.select("doc_id", "source", jobs.tokenizer(spark).encode_and_check(F.col("text")).alias("tokens"))
+    return encoded.select("doc_id", "source", F.size("tokens.ids").alias("n_tokens"), "tokens.ids", "tokens.round_trip")
 
 
 STAGES = [

@@ -10,7 +10,6 @@ byte-level BPE gives them. Decoding maps the pieces' characters back to bytes.
 from __future__ import annotations
 
 import base64
-import hashlib
 import re
 from functools import lru_cache
 from itertools import accumulate, chain
@@ -23,6 +22,8 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import sentencepiece_model_pb2
 
+from issueflow.llm.tokens import SUMMARY, id_column, id_lists, summaries
+
 #: Splits a text into pre-tokens; merges never cross their borders.
 PRE_TOKENS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
@@ -33,7 +34,7 @@ _NOT_PLAIN = re.compile("[\x1c-\x1f\u00b2\u00b3\u00b9\u00bc-\u00be\u0250-\U0010f
 
 _FIRST = 0x100  # byte b stands as the character _FIRST + b: no space, and nothing a normaliser would touch
 _TO_TEXT = {b: _FIRST + b for b in range(256)}
-_KEPT_PIECES = 500_000
+_KEPT_PIECES = 200_000
 _GROUP_CHARS = 1 << 20
 
 
@@ -119,14 +120,6 @@ def codec(model: bytes, pattern: str) -> Codec:
     return Codec(model, pattern)
 
 
-def _lists(column: pa.Array) -> list[np.ndarray]:
-    """The ids of each row; null is empty."""
-    offsets = column.offsets.to_numpy()
-    values = column.values.to_numpy(zero_copy_only=False)
-    empty = column.is_null().to_numpy(zero_copy_only=False)
-    return [values[a:b] if not e else values[:0] for a, b, e in zip(offsets[:-1], offsets[1:], empty)]
-
-
 class Tokenizer:
     """Column functions that encode whole texts to ids and decode ids to bytes.
 
@@ -142,9 +135,7 @@ class Tokenizer:
 
         def encoded(column: pa.Array) -> pa.Array:
             use = codec(*shared.value)
-            rows = use.encode([x or "" for x in column.to_pylist()])
-            offsets = np.concatenate(([0], np.cumsum([len(r) for r in rows]))).astype(np.int32)
-            return pa.ListArray.from_arrays(offsets, np.concatenate([np.zeros(0, np.int32), *rows]))
+            return id_column(use.encode([x or "" for x in column.to_pylist()]))
 
         return F.arrow_udf(encoded, "array<int>")(text.cast("string"))
 
@@ -153,15 +144,29 @@ class Tokenizer:
 
         def decoded(column: pa.Array) -> pa.Array:
             use = codec(*shared.value)
-            return pa.array([use.decode(r) for r in _lists(column)], pa.binary())
+            return pa.array([use.decode(r) for r in id_lists(column)], pa.binary())
 
         return F.arrow_udf(decoded, "binary")(ids)
 
+    def encode_and_check(self, text: Column) -> Column:
+        """ids of each text, encoded once, and whether they decode to it (round_trip)."""
+        shared = self.model
 
-def ids_sha256(ids: Column) -> Column:
-    """Hex SHA-256 of ids written as little-endian unsigned 32-bit integers."""
+        def checked(column: pa.Array) -> pa.Array:
+            use = codec(*shared.value)
+            texts = [x or "" for x in column.to_pylist()]
+            rows = use.encode(texts)
+            same = [use.decode(ids) == text.encode() for ids, text in zip(rows, texts)]
+            return pa.StructArray.from_arrays([id_column(rows), pa.array(same, pa.bool_())], ["ids", "round_trip"])
 
-    def digests(column: pa.Array) -> pa.Array:
-        return pa.array([hashlib.sha256(r.astype("<u4").tobytes()).hexdigest() for r in _lists(column)], pa.string())
+        return F.arrow_udf(checked, "struct<ids: array<int>, round_trip: boolean>")(text.cast("string"))
+
+    def summarise(self, text: Column) -> Column:
+        """n_tokens, ids_sha256 (of ids as little-endian unsigned 32-bit integers) and decoded_sha256 of each text, encoded once."""
+        shared = self.model
+
+        def summarised(column: pa.Array) -> pa.Array:
+            use = codec(*shared.value)
+            return summaries(column, use.encode, use.decode, lambda ids: ids.astype("<u4").tobytes())
 
-    return F.arrow_udf(digests, "string")(ids)
+        return F.arrow_udf(summarised, SUMMARY)(text.cast("string"))

@@ -61,13 +61,7 @@ def rendered_conversations(spark: SparkSession, tables_dir: str) -> DataFrame:
 def tokenized_documents(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Token counts and digests of each document's ids and of the bytes they decode to."""
     use = tokenizer(spark, tokenizer_dir)
-    encoded = read(spark, tables_dir, "documents").select("doc_id", use.encode(F.col("text")).alias("ids"))
-    return encoded.select(
-        "doc_id",
-        F.size("ids").cast("bigint").alias("n_tokens"),
-        bpe.ids_sha256(F.col("ids")).alias("ids_sha256"),
-        F.sha2(use.decode(F.col("ids")), 256).alias("decoded_sha256"),
-    )
+    return read(spark, tables_dir, "documents").select("doc_id", use.summarise(F.col("text")).alias("ids")).select("doc_id", "ids.*")
 
 
 def collocations(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import math
 import os
 import random
@@ -171,6 +172,11 @@ def test_token_ids_are_those_of_tiktoken(spark, docs):
     for r in docs.select("text", use.encode(F.col("text")).alias("ids")).withColumn("back", use.decode(F.col("ids"))).collect():
         assert r.ids == known.encode_ordinary(r.text or "")
         assert bytes(r.back) == (r.text or "").encode()
+    for r in docs.select("text", use.summarise(F.col("text")).alias("s"), use.encode_and_check(F.col("text")).alias("c")).collect():
+        ids = known.encode_ordinary(r.text or "")
+        digest = lambda data: hashlib.sha256(data).hexdigest()
+        assert r.s == (len(ids), digest(np.array(ids, "<u4").tobytes()), digest((r.text or "").encode()))
+        assert r.c == (ids, True)
     rng = random.Random(3)
     codec = bpe.codec(bpe.piece_model(ranks), bpe.PRE_TOKENS)
     odd = ["".join(rng.choice("ab \n\t'sé漢😀 ▁\x00\x1c²०09ßİ<|endoftext|>_") for _ in range(rng.randint(0, 40))) for _ in range(2000)]
