@@ -9,7 +9,6 @@ Time grows with the length of a text, however its merges nest.
 
 from __future__ import annotations
 
-import hashlib
 import re
 from dataclasses import dataclass
 from functools import lru_cache
@@ -21,7 +20,7 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import sentencepiece_model_pb2 as proto
 
-from issueflow.llm.tokens import id_column, id_lists
+from issueflow.llm.tokens import SUMMARY, id_column, id_lists, summaries
 
 _MARK = "▁"  # stands for a space in a model's pieces
 _KEPT_STRETCHES = 200_000
@@ -209,8 +208,7 @@ class PieceTokenizer:
             use = codec(shared.value)
             return id_column([use.encode(x or "") for x in column.to_pylist()])
 
-        # Not deterministic, so that a later step that uses the ids twice doesn't encode twice.
-        return F.arrow_udf(encoded, "array<int>").asNondeterministic()(text.cast("string"))
+        return F.arrow_udf(encoded, "array<int>")(text.cast("string"))
 
     def decode(self, ids: Column) -> Column:
         shared = self.vocabulary
@@ -221,11 +219,12 @@ class PieceTokenizer:
 
         return F.arrow_udf(decoded, "string")(ids)
 
+    def summarise(self, text: Column) -> Column:
+        """n_tokens, ids_sha256 (of decimal ids with one space between them) and decoded_sha256 of each text, encoded once."""
+        shared = self.vocabulary
 
-def written_ids_sha256(ids: Column) -> Column:
-    """Hex SHA-256 of ids written as decimal numbers with one space between them."""
-
-    def digests(column: pa.Array) -> pa.Array:
-        return pa.array([hashlib.sha256(" ".join(map(str, r.tolist())).encode()).hexdigest() for r in id_lists(column)], pa.string())
+        def summarised(column: pa.Array) -> pa.Array:
+            use = codec(shared.value)
+            return summaries(column, lambda texts: map(use.encode, texts), use.decode, lambda ids: " ".join(map(str, ids.tolist())).encode())
 
-    return F.arrow_udf(digests, "string")(ids)
+        return F.arrow_udf(summarised, SUMMARY)(text.cast("string"))
