@@ -20,11 +20,6 @@ def member(fields: Column | str, name: str) -> Column:
     return F.try_element_at(fields, F.lit(name))
 
 
-def has_member(fields: Column | str, name: str) -> Column:
-    fields = F.col(fields) if isinstance(fields, str) else fields
-    return F.coalesce(F.map_contains_key(fields, F.lit(name)), F.lit(False))
-
-
 def is_json_null(text: Column) -> Column:
     """True when the text is the JSON literal null (not when the text is SQL NULL)."""
     return F.trim(text) == F.lit("null")

@@ -1,4 +1,4 @@
-"""Session helpers: the shared checkpoint folder and recommended settings."""
+"""Session helpers: the shared checkpoint folder and tables written there."""
 
 from __future__ import annotations
 
@@ -7,15 +7,6 @@ import uuid
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-# Settings an export job relies on. Adaptive execution re-plans joins at run
-# time, coalesces small shuffle partitions and splits skewed ones.
-RECOMMENDED_CONF = {
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.coalescePartitions.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.session.timeZone": "UTC",
-}
-
 
 def checkpoint_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder (spark.checkpoint.dir)."""
