@@ -175,6 +175,13 @@ def _hash(line: str) -> tuple[int, int]:
     return (whole >> 64) - (1 << 63), (whole & ((1 << 64) - 1)) - (1 << 63)
 
 
+def _portions(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[pa.RecordBatch]:
+    """The same rows in smaller batches, since a worker keeps the memory that its largest batch took."""
+    for batch in batches:
+        for first in range(0, batch.num_rows, rows):
+            yield batch.slice(first, rows)
+
+
 def _long_lines(texts: pa.Array, least: int) -> dict[str, tuple[int, int]]:
     """Distinct lines of at least so many characters, with their hashes."""
     return {line: _hash(line) for line in {x for text in texts for x in (text.as_py() or "").split("\n") if len(x) >= least}}
@@ -199,7 +206,7 @@ def near_equal_lines(texts: DataFrame, edits: int, least: int) -> DataFrame:
 
     def rows(keys, wanted=None):
         def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
+            for batch in _portions(batches, 2000):
                 for ids, group in _in_groups(_long_lines(batch.column(0), least)):
                     for lines, found in keys(group, edits):
                         if wanted is not None:
@@ -217,7 +224,7 @@ def near_equal_lines(texts: DataFrame, edits: int, least: int) -> DataFrame:
     wanted = context.broadcast(bitmap_of(lists, "id", 26))
 
     def texts_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _portions(batches, 2000):
             lines = _long_lines(batch.column(0), least)
             ids = np.array([h for h, _ in lines.values()], np.int64)
             hit = pa.array(may_hold(wanted.value, ids))
@@ -244,7 +251,7 @@ def drop_repeated_lines(
     kind = read.schema["id"].dataType.simpleString()
 
     def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _portions(batches, 500):
             owner, place, line, check = [], [], [], []
             known = _long_lines(batch.column(2), 1)
             for i, text in enumerate(batch.column(2)):
