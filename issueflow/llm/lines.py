@@ -180,6 +180,7 @@ def _portions(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[pa.Recor
     for batch in batches:
         for first in range(0, batch.num_rows, rows):
             yield batch.slice(first, rows)
+    pa.default_memory_pool().release_unused()
 
 
 def _long_lines(texts: pa.Array, least: int) -> dict[str, tuple[int, int]]:
@@ -206,7 +207,7 @@ def near_equal_lines(texts: DataFrame, edits: int, least: int) -> DataFrame:
 
     def rows(keys, wanted=None):
         def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in _portions(batches, 2000):
+            for batch in _portions(batches, 500):
                 for ids, group in _in_groups(_long_lines(batch.column(0), least)):
                     for lines, found in keys(group, edits):
                         if wanted is not None:
@@ -224,7 +225,7 @@ def near_equal_lines(texts: DataFrame, edits: int, least: int) -> DataFrame:
     wanted = context.broadcast(bitmap_of(lists, "id", 26))
 
     def texts_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in _portions(batches, 2000):
+        for batch in _portions(batches, 500):
             lines = _long_lines(batch.column(0), least)
             ids = np.array([h for h, _ in lines.values()], np.int64)
             hit = pa.array(may_hold(wanted.value, ids))
