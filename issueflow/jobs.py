@@ -23,9 +23,11 @@ from issueflow.operators import links as lk
 from issueflow.operators import privacy as prv
 from issueflow.operators import records as rec
 from issueflow.plans import export as ex
+from issueflow.plans import losses, site, verify
 from issueflow.plans.context import ExportContext, Inputs
 from issueflow.session import cut_lineage, scratch_path
 from issueflow.sources import catalog as cat
+from issueflow.sources import files
 from issueflow.sources import issues as src
 from issueflow.sources import state
 from issueflow.sources import users as usr
@@ -304,6 +306,17 @@ def write_user_state(
     return counts
 
 
+def user_state_lines(
+    spark: SparkSession, root: str, project_key: str = DEFAULT_PROJECT, out_dir: str | None = None,
+    state_dir: str | None = None, rejects_dir: str | None = None,
+) -> DataFrame:
+    """The refreshed user state as the plain text files that the earlier exporter reads."""
+    entries = refresh_user_state(spark, root, project_key, "datacenter", state_dir)
+    return files.write_user_lines(
+        spark, entries, out_dir or scratch_path(spark, "state-files"), rejects_dir or scratch_path(spark, "rejects")
+    )
+
+
 # --- custom fields --------------------------------------------------------
 
 
@@ -505,6 +518,34 @@ def export_all_projects(
     return ex.run_export(spark, ctx, out_dir or scratch_path(spark, "out"), project_keys)
 
 
+def export_site(
+    spark: SparkSession, root: str, mode: str = "cloud", out_dir: str | None = None, state_dir: str | None = None, **cfg
+) -> DataFrame:
+    """All projects as one export with one id space; one row per written issue."""
+    ctx = _ctx(spark, root, mode, state_dir or scratch_path(spark, "state"), **{"links": "once", **cfg})
+    return site.export_site(ctx, out_dir or scratch_path(spark, "out"))
+
+
+def verify_export(
+    spark: SparkSession, root: str, project_key: str = DEFAULT_PROJECT, mode: str = "cloud",
+    out_dir: str | None = None, state_dir: str | None = None, **cfg,
+) -> DataFrame:
+    """Checks on the files of a project's export. Without its folders, the export runs first."""
+    if out_dir is None or state_dir is None:
+        out_dir, state_dir = scratch_path(spark, "out"), scratch_path(spark, "state")
+        export_project(spark, root, project_key, mode, out_dir, state_dir, **cfg)
+    ctx = _ctx(spark, root, mode, state_dir, members=("reporter", "assignee", "attachment", "comment", "customfield_"), **cfg)
+    issues, links = verify.read_export(spark, out_dir, ctx.cfg.prefix, project_key)
+    ledger = ctx.state_ledger.where(F.col("export") == project_key)
+    users = ctx.resolved_refs.where(~F.col("u.empty") & ~F.col("u.bare"))
+    return verify.verify(issues, links, ledger, users, ctx.cfg.placeholder, ctx.cfg.max_bytes)
+
+
+def export_loss_report(spark: SparkSession, root: str, project_key: str = DEFAULT_PROJECT) -> DataFrame:
+    """What a project's export drops or flattens, by kind and detail."""
+    return losses.loss_report(_plan(spark, root, project_key))
+
+
 def append_ledger(
     spark: SparkSession, root: str, project_key: str = DEFAULT_PROJECT, state_dir: str | None = None
 ) -> DataFrame:

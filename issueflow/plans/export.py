@@ -41,10 +41,12 @@ MANIFEST_SCHEMA = (
 
 
 def plan_closure(ctx: ExportContext, exports: DataFrame) -> DataFrame:
-    """(export, key, hop) for the exports listed in `exports` (one column, export)."""
+    """(export, key, hop) for the exports listed in `exports`: export, and project where
+    an export starts from other projects than the one it is named after."""
+    projects = exports if "project" in exports.columns else exports.withColumn("project", F.col("export"))
     remaining = cut_lineage(lk.remaining_issues(ctx.outlines.select("key"), ctx.ledger_keys))
     edges = ctx.links.join(remaining.select(F.col("key").alias("owner_key")), "owner_key", "left_semi")
-    seeds = remaining.select(key_project("key").alias("export"), "key").join(exports, "export", "left_semi")
+    seeds = remaining.select(key_project("key").alias("project"), "key").join(projects, "project").select("export", "key")
     return lk.link_closure(remaining, edges, seeds, ctx.cfg.max_hops)
 
 
@@ -282,8 +284,13 @@ def run_export(
         raise ValueError("run_export needs a context with a state_dir")
     plan = build_plan(ctx, project_keys)
     plan.exports = plan.documents.select("export")  # the rest can't be written
-    stopped = incomplete_runs(spark, ctx.state_dir)
-    return write_export(plan, out_dir, stopped[-1] if stopped else state.next_run_id(spark, ctx.state_dir), stop_before_ledger)
+    return write_export(plan, out_dir, current_run_id(spark, ctx.state_dir), stop_before_ledger)
+
+
+def current_run_id(spark: SparkSession, state_dir: str) -> int:
+    """The id of a run that stopped before its ledger rows, or else a new one."""
+    stopped = incomplete_runs(spark, state_dir)
+    return stopped[-1] if stopped else state.next_run_id(spark, state_dir)
 
 
 def write_export(plan: ExportPlan, out_dir: str, run_id: int, stop_before_ledger: bool = False) -> DataFrame:

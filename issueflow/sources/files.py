@@ -24,7 +24,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from issueflow import schemas
-from issueflow.sources.state import path_exists
+from issueflow.session import cut_lineage
+from issueflow.sources.sinks import write_batch_files
+from issueflow.sources.state import path_exists, touch
 
 # Sent to Python workers by value, so that executors needn't have this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -127,3 +129,27 @@ def read_lines(spark: SparkSession, folder: str, name: str) -> DataFrame:
         return spark.createDataFrame([], schemas.INPUTS[name])
     number = F.struct(F.col("_metadata.file_block_start").alias("part"), F.monotonically_increasing_id().alias("place"))
     return spark.read.text(path).select(number.alias("line_no"), F.col("value").alias("line"))
+
+
+def write_user_lines(spark: SparkSession, entries: DataFrame, folder: str, rejects_dir: str) -> DataFrame:
+    """Write user state (kind, k, v) as the two text files that read_lines() reads; returns file and line, read back.
+
+    Each entry is one line, k, a comma and v, as they are. Entries with a line break
+    don't fit and go to the table rejects_dir. A kind without entries has an empty file.
+    """
+    line = F.concat(F.col("k"), F.lit(","), F.coalesce("v", F.lit("")))
+    lines = cut_lineage(entries.where("k is not null").select("kind", "k", "v", line.alias("line"), line.rlike(r"[\n\r]").alias("broken")), "user-lines")
+    lines.where("broken").select("kind", "k", "v").write.mode("overwrite").parquet(rejects_dir)
+    names = {kind: STATE_FILES[f"{kind}_lines"] for kind in ("exemption", "account")}
+    name = F.when(F.col("kind") == "exemption", names["exemption"]).otherwise(names["account"])
+    first = F.lit(0)
+    written = write_batch_files(
+        spark, lines.where("not broken").select(name.alias("file_name"), first.alias("section"), first.alias("ord"), "line"), folder
+    )
+    read = []
+    for kind, file in names.items():
+        path = f"{folder.rstrip('/')}/{file}"
+        if file not in written:
+            touch(spark, path)
+        read.append(spark.read.text(path).select(F.lit(kind).alias("file"), F.col("value").alias("line")))
+    return read[0].unionByName(read[1])
