@@ -144,27 +144,39 @@ def within_edits(a: list[str], b: list[str], edits: int) -> np.ndarray:
     return result
 
 
+def character_kinds(column: pa.Array) -> np.ndarray:
+    """How many characters of each of 64 kinds each text has."""
+    kinds = np.zeros((len(column), 64), np.int32)
+    for first in range(0, len(column), 256):
+        codes, bounds = codes_of(column[first : first + 256].to_pylist())
+        rows = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
+        cells = rows * 64 + (mix(codes.astype(np.uint64)) & np.uint64(63)).astype(np.int64)
+        kinds[first : first + 256] = np.bincount(cells, minlength=(len(bounds) - 1) * 64).reshape(-1, 64)
+    return kinds
+
+
 def line_tests(edits: int):
     """Tests for link_lists() on lines."""
 
     def pairs(a: pa.Array, b: pa.Array) -> np.ndarray:
         return within_edits(a.to_pylist(), b.to_pylist(), edits)
 
-    def block(column: pa.Array, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        texts = column.to_pylist()
-        members = np.union1d(left, right)
-        codes, bounds = codes_of([texts[m] for m in members])
-        kinds = np.zeros((len(members), 64), np.int32)
-        np.add.at(kinds, (np.repeat(np.arange(len(members)), np.diff(bounds)), mix(codes.astype(np.uint64)) & np.uint64(63)), 1)
+    def block(column: pa.Array, lists: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+        kinds = character_kinds(column)
         found_a, found_b = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
-        x, y = np.searchsorted(members, left), np.searchsorted(members, right)
-        for k, row in enumerate(x):  # an edit changes the number of each kind of character by two in all at most
-            near = y[np.abs(kinds[y] - kinds[row]).sum(axis=1) <= 2 * edits]
-            near = near[near > row] if left is right or np.array_equal(left, right) else near
-            found_a.append(np.full(len(near), members[row]))
-            found_b.append(members[near])
+        for left, right in lists:
+            same = np.array_equal(left, right)
+            for k, row in enumerate(left):  # an edit changes the number of each kind of character by two in all at most
+                others = right[k + 1 :] if same else right
+                near = others[np.abs(kinds[others] - kinds[row]).sum(axis=1) <= 2 * edits]
+                found_a.append(np.full(len(near), row))
+                found_b.append(near)
         a, b = np.concatenate(found_a), np.concatenate(found_b)
-        close = within_edits([texts[i] for i in a], [texts[i] for i in b], edits)
+        close = [np.zeros(0, bool)]
+        for first in range(0, len(a), 1 << 14):
+            some = slice(first, first + (1 << 14))
+            close.append(pairs(column.take(pa.array(a[some])), column.take(pa.array(b[some]))))
+        close = np.concatenate(close)
         return a[close], b[close]
 
     return pairs, block
@@ -254,11 +266,12 @@ def drop_repeated_lines(
     def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in _portions(batches, 500):
             owner, place, line, check = [], [], [], []
-            known = _long_lines(batch.column(2), 1)
+            known = {}
             for i, text in enumerate(batch.column(2)):
                 for k, x in enumerate((text.as_py() or "").split("\n")):
-                    if x.strip(_BLANK):
-                        h = known[x]
+                    if x not in known:
+                        known[x] = _hash(x) if x.strip(_BLANK) else None
+                    if h := known[x]:
                         owner.append(i)
                         place.append(k)
                         line.append(h[0])

@@ -24,8 +24,18 @@ BLOCK_ROWS = 1024
 
 #: Compares payloads row by row.
 PairTest = Callable[[pa.Array, pa.Array], np.ndarray]
-#: Finds alike members among payloads: positions in `left` against positions in `right`.
-BlockTest = Callable[[pa.Array, np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]
+#: Finds alike members among payloads, by position. For each (left, right) of a bundle of lists, those in `left` are compared with those in `right`.
+BlockTest = Callable[[pa.Array, list[tuple[np.ndarray, np.ndarray]]], tuple[np.ndarray, np.ndarray]]
+
+
+def list_by_list(test: Callable[[pa.Array, np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]) -> BlockTest:
+    """A block test that takes each list of a bundle by itself."""
+
+    def run(column: pa.Array, lists: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+        found = [test(column, left, right) for left, right in lists]
+        return np.concatenate([a for a, _ in found]), np.concatenate([b for _, b in found])
+
+    return run
 
 
 def spanning(a: np.ndarray, b: np.ndarray, n: int) -> np.ndarray:
@@ -104,13 +114,9 @@ def link_lists(lists: DataFrame, payload: DataFrame, pair_test: PairTest, block_
         rows_of = block["payload"].combine_chunks()
         _, key = np.unique(block["key"].to_numpy(), return_inverse=True)
         order = np.argsort(key, kind="stable")
-        a, b = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
-        for members in np.split(order, np.flatnonzero(np.diff(key[order])) + 1):
-            one, two = members[part[members] == i], members[part[members] == j]
-            x, y = block_test(rows_of, one, two)
-            a.append(x)
-            b.append(y)
-        root = spanning(np.concatenate(a), np.concatenate(b), len(ids))
+        lists = np.split(order, np.flatnonzero(np.diff(key[order])) + 1)
+        a, b = block_test(rows_of, [(members[part[members] == i], members[part[members] == j]) for members in lists])
+        root = spanning(a, b, len(ids))
         said = np.flatnonzero(root != np.arange(len(ids)))
         return pa.table({"a": ids[root[said]], "b": ids[said]})
 

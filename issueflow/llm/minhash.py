@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from issueflow.llm.bitmap import bitmap_of, may_hold
-from issueflow.llm.linking import link_lists
+from issueflow.llm.linking import link_lists, list_by_list
 from issueflow.llm.words import windows, words
 from issueflow.session import cut_lineage
 
@@ -83,7 +83,7 @@ def similar_sets(k: int, percent: int):
         a, b = np.nonzero(close[np.ix_(x, y)])
         return left[a], right[b]
 
-    return pairs, block
+    return pairs, list_by_list(block)
 
 
 def near_duplicates(docs: DataFrame, percent: int = 85, size: int = 5, k: int = 48, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
