@@ -157,6 +157,28 @@ def test_link_closure_equals_graph_search(spark):
     assert got == bfs(seeds, edges, allowed)
 
 
+def test_link_closure_round_never_shuffles_visited_issues(spark, monkeypatch):
+    """With nothing broadcast, a late round of a long chain shuffles its frontier and what that leads to."""
+    keys = [f"A-{i}" for i in range(1, 9)]
+    plans = []
+    write = lk.write_counted
+    monkeypatch.setattr(lk, "write_counted", lambda df, path: (plans.append(df), write(df, path))[1])
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        got = lk.link_closure(
+            spark.createDataFrame([(k,) for k in keys], "key string"),
+            spark.createDataFrame([*zip(keys, keys[1:]), (keys[-1], keys[0])], "owner_key string, other_key string"),
+            spark.createDataFrame([("A", keys[0])], "export string, key string"),
+            broadcast_rows=0,
+        ).collect()
+        plan = plans[5]._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert sorted((r.key, r.hop) for r in got) == [(k, i) for i, k in enumerate(keys)]
+    assert plan.count("Exchange hashpartitioning") == 2
+
+
 def test_link_closure_round_bound_raises(spark):
     chain = [(f"A-{i}", f"A-{i + 1}") for i in range(1, 6)]
     remaining = spark.createDataFrame([(f"A-{i}",) for i in range(1, 7)], "key string")
