@@ -7,6 +7,7 @@ import glob
 import json
 import os
 import tempfile
+from types import SimpleNamespace
 
 import pytest
 
@@ -129,3 +130,16 @@ def test_counts_agree_with_the_queries_they_count(spark, root):
     rules = jobs.user_rule_counts(spark, root, PROJECT).collect()
     assert sum(r.n for r in rules) == project_issues
     assert all(1 <= r.rule <= 7 for r in rules)
+
+
+def test_assembled_batches_count_links_without_copying_them(spark, monkeypatch):
+    """Batches that all repeat an export's links are counted from one count of these links."""
+    monkeypatch.setattr(ex, "links_by_batch", None)
+    plan = SimpleNamespace(
+        ctx=SimpleNamespace(cfg=ExportConfig()),
+        packed=spark.createDataFrame([("A", 1, 9, 1), ("A", 2, 9, 2), ("B", 1, 9, 1)], "export string, external_id bigint, size bigint, batch_no bigint"),
+        documents=spark.createDataFrame([("A", "{}"), ("B", "{}")], "export string, doc string"),
+        links=spark.createDataFrame([("A", i, i) for i in range(1, 4)], "export string, pos bigint, destination bigint"),
+    )
+    got = {(r.export, r.batch_no): r.n_links for r in ex.assemble_batches(plan).collect()}
+    assert got == {("A", 1): 3, ("A", 2): 3, ("B", 1): 0}
