@@ -6,15 +6,18 @@ from __future__ import annotations
 import json
 import random
 from collections import deque
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
+from issueflow.config import ExportConfig
 from issueflow.functions.json import python_json_size
 from issueflow.operators import batching
 from issueflow.operators import custom_fields as cf
 from issueflow.operators import links as lk
 from issueflow.operators.numbering import dense_positions, positions_in_many_groups
+from issueflow.plans import export as ex
 
 
 def next_fit(sizes, max_bytes):
@@ -203,3 +206,19 @@ def test_dedupe_links_keeps_first_entry_per_pair(spark):
     df = spark.createDataFrame(rows, "export string, owner_key string, pos int, owner_id bigint, other_id bigint, name string")
     got = sorted((r.sourceId, r.destinationId, r.name) for r in lk.dedupe_links(df).collect())
     assert got == [("1", "2", "Blocks"), ("2", "10", "Duplicate"), ("3", "3", "Self")]
+
+
+def test_links_are_copied_to_batches_in_runs(spark, monkeypatch):
+    """2 files that each repeat 5 links take 3 rows each, in order, and hold every link."""
+    monkeypatch.setattr(ex, "LINKS_IN_A_ROW", 2)
+    links = spark.createDataFrame(
+        [("A", i, "Blocks", str(i), str(i + 1), i, i + 1) for i in (3, 1, 5, 2, 4)],
+        "export string, pos bigint, name string, sourceId string, destinationId string, source bigint, destination bigint",
+    )
+    batches = spark.createDataFrame([("A", 1, "a1"), ("A", 2, "a2"), ("B", 1, "b1")], "export string, batch_no bigint, file_name string")
+    plan = SimpleNamespace(links=links, ctx=SimpleNamespace(cfg=ExportConfig()))
+    rows = sorted(tuple(r) for r in ex.links_by_batch(plan, batches).select("file_name", "pos", "leads", "json").collect())
+    assert [r[:3] for r in rows] == [(f, pos, pos == 1) for f in ("a1", "a2") for pos in (1, 3, 5)]
+    for file in ("a1", "a2"):
+        held = json.loads("[" + ",".join(r[3] for r in rows if r[0] == file) + "]")
+        assert held == [{"name": "Blocks", "sourceId": str(i), "destinationId": str(i + 1)} for i in range(1, 6)]
