@@ -22,7 +22,7 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import sentencepiece_model_pb2
 
-from issueflow.llm.tokens import SUMMARY, id_column, id_lists, summaries
+from issueflow.llm.tokens import SUMMARY, id_column, id_lists, portions, summaries
 
 #: Splits a text into pre-tokens; merges never cross their borders.
 PRE_TOKENS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
@@ -120,6 +120,12 @@ def codec(model: bytes, pattern: str) -> Codec:
     return Codec(model, pattern)
 
 
+def _checked(use: Codec, texts: list[str]) -> pa.Array:
+    rows = use.encode(texts)
+    same = [use.decode(ids) == text.encode() for ids, text in zip(rows, texts)]
+    return pa.StructArray.from_arrays([id_column(rows), pa.array(same, pa.bool_())], ["ids", "round_trip"])
+
+
 class Tokenizer:
     """Column functions that encode whole texts to ids and decode ids to bytes.
 
@@ -135,7 +141,7 @@ class Tokenizer:
 
         def encoded(column: pa.Array) -> pa.Array:
             use = codec(*shared.value)
-            return id_column(use.encode([x or "" for x in column.to_pylist()]))
+            return id_column([ids for texts in portions(column) for ids in use.encode([x or "" for x in texts.to_pylist()])])
 
         return F.arrow_udf(encoded, "array<int>")(text.cast("string"))
 
@@ -154,10 +160,8 @@ class Tokenizer:
 
         def checked(column: pa.Array) -> pa.Array:
             use = codec(*shared.value)
-            texts = [x or "" for x in column.to_pylist()]
-            rows = use.encode(texts)
-            same = [use.decode(ids) == text.encode() for ids, text in zip(rows, texts)]
-            return pa.StructArray.from_arrays([id_column(rows), pa.array(same, pa.bool_())], ["ids", "round_trip"])
+            parts = [_checked(use, [x or "" for x in texts.to_pylist()]) for texts in portions(column)]
+            return pa.concat_arrays(parts) if parts else _checked(use, [])
 
         return F.arrow_udf(checked, "struct<ids: array<int>, round_trip: boolean>")(text.cast("string"))
 

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -13,6 +13,12 @@ _ROWS_AT_ONCE = 500
 SUMMARY = "struct<n_tokens: bigint, ids_sha256: string, decoded_sha256: string>"
 
 
+def portions(column: pa.Array) -> Iterator[pa.Array]:
+    """The same rows in smaller arrays, since a worker keeps the memory that its largest list of texts took."""
+    for first in range(0, len(column), _ROWS_AT_ONCE):
+        yield column[first : first + _ROWS_AT_ONCE]
+
+
 def id_lists(column: pa.Array) -> list[np.ndarray]:
     """The ids of each row; null is empty."""
     offsets = column.offsets.to_numpy()
@@ -36,8 +42,8 @@ def summaries(
     """The SUMMARY of each text: its number of ids, and digests of the ids as written and of what they decode to."""
     digest = lambda data: hashlib.sha256(data).hexdigest()
     counts, of_ids, of_texts = [], [], []
-    for i in range(0, len(texts), _ROWS_AT_ONCE):
-        for ids in encode([x or "" for x in texts[i : i + _ROWS_AT_ONCE].to_pylist()]):
+    for portion in portions(texts):
+        for ids in encode([x or "" for x in portion.to_pylist()]):
             counts.append(len(ids))
             of_ids.append(digest(written(ids)))
             of_texts.append(digest(decode(ids)))

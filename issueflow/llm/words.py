@@ -2,8 +2,9 @@
 
 A word is a run of characters other than space, tab, line feed, vertical tab,
 form feed and carriage return. Texts stay UTF-8: none of those bytes occurs
-inside a longer character. Batches are worked off in slices of about a
-megabyte, so memory follows the longest text and not the batch.
+inside a longer character. Batches are worked off in slices of a quarter
+megabyte, so memory follows the longest text and not the batch: a slice's
+arrays take some fifty times its bytes.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 18
 
 _SPACE = np.zeros(256, dtype=bool)
 _SPACE[[0x20, *range(0x09, 0x0E)]] = True

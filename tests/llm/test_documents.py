@@ -7,10 +7,12 @@ import math
 import os
 import random
 import re
+import tracemalloc
 import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
@@ -183,6 +185,23 @@ def test_token_ids_are_those_of_tiktoken(spark, docs):
     assert [x.tolist() for x in codec.encode(odd)] == [known.encode_ordinary(t) for t in odd]
 
 
+def test_long_batches_keep_their_order(spark):
+    use = bpe.Tokenizer(spark, [bytes([b]) for b in range(256)])
+    texts = [None if i % 7 == 0 else f"text {i}" for i in range(1201)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "n int, text string").coalesce(1)
+    for r in docs.select("text", use.encode(F.col("text")).alias("ids"), use.encode_and_check(F.col("text")).alias("c")).collect():
+        assert r.ids == list((r.text or "").encode()) and r.c == (r.ids, True)
+
+
+def test_memory_of_text_counts_does_not_follow_the_batch():
+    column = pa.array(["some words of prose that\nfill a few lines " * 50] * 2000)
+    tracemalloc.start()
+    counts = quality.text_counts(column)
+    _, most = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert len(counts[0]) == 2000 and most < 8 * column.nbytes, most / column.nbytes
+
+
 def test_faster_split_is_the_same():
     split, plain = bpe.regex.compile(bpe.PRE_TOKENS).findall, bpe.re.compile(bpe._PLAIN_TOKENS).findall
     for c in map(chr, range(0x250)):
