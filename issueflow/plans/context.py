reject_report: read only required members and resolve no users

Symptom: reject_report parsed every user reference of its issues, wrote them to a table and resolved them, though it only lists missing members. It also shuffled whole issue documents.
Evidence: On 7 MB of tables, 68,692 user references were written and never used for the result, and issue documents made up 18 of 24 MB shuffled.
Fix: The report takes incomplete issues straight from their system fields, and carries only the four required members of each document.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2514 -> 2284 s, shuffle 2.82 -> 1.11 GB, spill 0.00 -> 0.00 GB, read 13.04 -> 6.10 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 573 -> 539 MB; at 6 GB of input CPU 6766 -> 5228 s, shuffle 29.97 -> 17.79 GB, spill 0.00 -> 0.00 GB, read 77.70 -> 35.20 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 575 -> 575 MB; with hot keys, at 1 GB of input CPU 3061 -> 2623 s, shuffle 2.83 -> 1.11 GB, spill 0.00 -> 0.00 GB, read 13.04 -> 6.10 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 573 -> 539 MB.

@@ -8,6 +8,7 @@ custom fields, records) starts from them.
 
 from __future__ import annotations
 
+from copy import copy
 from dataclasses import dataclass
 from functools import cached_property, reduce
 from operator import or_
@@ -107,6 +108,12 @@ class ExportContext:
             self.ledger_before_run, self._given, self._members, self._changelog,
         )
 
+    def with_members(self, *members: str) -> "ExportContext":
+        """This context, reading no more of issue documents than the given members, and no change history."""
+        narrow = copy(self)
+        narrow._members, narrow._changelog = members, False
+        return narrow
+
     @classmethod
     def from_folder(cls, spark: SparkSession, root: str, cfg: ExportConfig | None = None, state_dir: str | None = None):
         return cls(spark, Inputs.load(spark, root), cfg or ExportConfig(), state_dir)

@@ -27,6 +27,7 @@ from issueflow.operators import batching
 from issueflow.operators import identity as idn
 from issueflow.operators import links as lk
 from issueflow.operators import records as rec
+from issueflow.operators.issues import REQUIRED_MEMBERS, project_issue_fields
 from issueflow.plans.context import ExportContext
 from issueflow.session import cut_lineage
 from issueflow.sources import state
@@ -281,11 +282,10 @@ def export_counts(plan: ExportPlan) -> DataFrame:
 
 def reject_report(plan: ExportPlan) -> DataFrame:
     """export, key, member, seq: required members that keep an issue out of its export's files."""
-    missing = plan.scoped.rejects.select("key", F.explode("missing").alias("member"))
-    taken = plan.scoped.outlines.select("key", "seq")
-    return plan.membership.select("export", "key").join(missing, "key").join(taken, "key").select(
-        "export", "key", "member", "seq"
-    )
+    issues = plan.ctx.for_keys(plan.membership).with_members(*REQUIRED_MEMBERS).issues
+    _, rejects = project_issue_fields(issues)
+    missing = rejects.select("key", F.explode("missing").alias("member")).join(issues.select("key", "seq"), "key")
+    return plan.membership.select("export", "key").join(missing, "key").select("export", "key", "member", "seq")
 
 
 def run_export(

@@ -7,10 +7,12 @@ import os
 import tempfile
 
 import pytest
+from pyspark.sql import functions as F
 
-from issueflow import jobs
+from issueflow import jobs, schemas
 from issueflow.config import ExportConfig
 from issueflow.plans import export as ex
+from issueflow.plans.context import ExportContext
 from issueflow.sources import state
 from tests.conftest import tables_dir
 
@@ -71,3 +73,21 @@ def test_rejected_issues_name_what_they_lack(spark, root):
         (PROJECT, k, m, first[k].seq) for k in members for m in ("status", "issuetype", "created", "updated") if lacks(first[k].fields, m)
     }
     assert {tuple(r) for r in jobs.reject_report(spark, root, [PROJECT]).collect()} == want
+
+
+def test_report_of_rejects_resolves_no_users(spark, scratch, monkeypatch):
+    """Only whether required members are there counts, also for repeated fetches, odd values and issues without a key."""
+    whole = {"status": '{"name": "Open"}', "issuetype": '{"name": "Bug"}', "created": '"2024-01-01"', "updated": '"2024-01-02"'}
+    rows = [
+        (1, 200, "A-1", whole), (2, 200, "A-2", {**whole, "status": '{"name": null}', "updated": "null"}), (2, 200, "A-2", {**whole, "status": '{"name": null}', "updated": "null"}),
+        (3, 200, "A-2", whole), (4, 500, "A-3", {}), (5, 200, "A-3", {}), (6, 200, "A-4", None), (7, 200, None, {}),
+    ]
+    schema = "seq bigint, http_status int, key string, fields map<string,string>"
+    fetches = spark.createDataFrame(rows, schema)
+    for name, kind in schemas.INPUTS.items():
+        table = fetches if name == "issue_fetches" else spark.createDataFrame([], kind)
+        table.select(*[(F.col(c.name) if c.name in table.columns else F.lit(None)).cast(c.dataType).alias(c.name) for c in kind]).write.parquet(f"{scratch}/{name}.parquet")
+    monkeypatch.setattr(ExportContext, "refs", property(lambda self: pytest.fail("user references were read")))
+    want = {("A", "A-2", "status", 2), ("A", "A-2", "updated", 2)} | {("A", "A-3", m, 5) for m in ("status", "issuetype", "created", "updated")}
+    found = jobs.reject_report(spark, scratch, ["A"]).collect()
+    assert sorted(map(tuple, found)) == sorted(want)
