@@ -35,12 +35,11 @@ def string_values(json_text: Column) -> Column:
 
 def _texts(df: DataFrame, item: str, places: dict[str, Column]) -> DataFrame:
     groups = F.array(*[F.struct(F.lit(place).alias("place"), texts.alias("texts")) for place, texts in places.items()])
-    found = df.select(F.col(item).alias("item"), F.explode(groups).alias("g"))
-    return found.select("item", F.col("g.place").alias("place"), F.explode("g.texts").alias("text")).where("text <> ''")
+    return df.select(F.col(item).alias("item"), F.explode(groups).alias("g")).select("item", "g.place", "g.texts").where(F.exists("texts", lambda t: t != ""))
 
 
 def exported_texts(records: DataFrame) -> DataFrame:
-    """item (issue key), place and text of all free text in issue records; user columns are none."""
+    """item (issue key), place and texts, an array, of all free text in issue records; user columns are none."""
     changes = F.flatten(F.transform("history", lambda h: h["items"]))
     return _texts(
         records,
@@ -57,16 +56,21 @@ def exported_texts(records: DataFrame) -> DataFrame:
 
 
 def project_texts(projects: DataFrame) -> DataFrame:
-    """item (project key), place and text of all strings in project documents (key, doc)."""
+    """item (project key), place and texts, an array, of all strings in project documents (key, doc)."""
     return _texts(projects, "key", {"project": string_values(F.col("doc"))})
 
 
-def _runs(text: Column) -> Column:
-    return F.array_distinct(F.regexp_extract_all(text, F.lit(f"([{_LETTER}]+)"), F.lit(1)))
+def _matches(texts: Column, pattern: str) -> Column:
+    """What a pattern's group finds in an array of texts, each once."""
+    return F.array_distinct(F.flatten(F.transform(texts, lambda t: F.regexp_extract_all(t, F.lit(pattern), F.lit(1)))))
 
 
-def _signs(text: Column) -> Column:
-    return F.array_distinct(F.regexp_extract_all(text, F.lit(rf"([^{_LETTER}\s])"), F.lit(1)))
+def _runs(texts: Column) -> Column:
+    return _matches(texts, f"([{_LETTER}]+)")
+
+
+def _signs(texts: Column) -> Column:
+    return _matches(texts, rf"([^{_LETTER}\s])")
 
 
 def _holds(text: Column, term: Column) -> Column:
@@ -78,19 +82,23 @@ def _holds(text: Column, term: Column) -> Column:
 def find_terms(texts: DataFrame, terms: DataFrame) -> DataFrame:
     """item, place and term, once each, for every term that a text of the item and place holds.
 
-    texts: item, place, text. terms: distinct term, in lower case, without outer white
+    texts: item, place and text, or texts, an array: what a place says again and again
+    is then looked up once. terms: distinct term, in lower case, without outer white
     space. Case is ignored. A term must not touch a letter or digit of any script. Terms
     without any are joined on their first sign.
     """
-    texts = cut_lineage(texts.select(F.monotonically_increasing_id().alias("id"), "item", "place", F.lower("text").alias("text")), "texts")
-    runs = cut_lineage(terms.select("term", F.explode_outer(_runs(F.col("term"))).alias("run")), "term-runs")
+    said = F.col("texts") if "texts" in texts.columns else F.array("text")
+    lowered = F.transform(F.filter(said, lambda t: t != ""), F.lower)
+    texts = cut_lineage(texts.select(F.monotonically_increasing_id().alias("id"), "item", "place", lowered.alias("texts")), "texts")
+    runs = cut_lineage(terms.select("term", F.explode_outer(_runs(F.array("term"))).alias("run")), "term-runs")
     shared = runs.where("run is not null").groupBy("run").agg(F.count(F.lit(1)).alias("terms"))
     rarest = F.min_by("run", F.struct("terms", -F.length("run"), "run"))
     keys = runs.join(shared, "run").groupBy("term").agg(rarest.alias("run"))
-    met = texts.select("id", F.explode(_runs(F.col("text"))).alias("run")).join(keys, "run").select("id", "term")
+    met = texts.select("id", F.explode(_runs(F.col("texts"))).alias("run")).join(keys, "run").select("id", "term")
     signs = runs.where("run is null").select("term", F.substring("term", 1, 1).alias("sign"))
     if not signs.isEmpty():
-        met = met.union(texts.select("id", F.explode(_signs(F.col("text"))).alias("sign")).join(signs, "sign").select("id", "term"))
+        met = met.union(texts.select("id", F.explode(_signs(F.col("texts"))).alias("sign")).join(signs, "sign").select("id", "term"))
     wanted = met.groupBy("id").agg(F.collect_set("term").alias("terms"))
-    found = texts.join(wanted, "id").select("item", "place", F.explode(F.filter("terms", lambda t: _holds(F.col("text"), t))).alias("term"))
+    held = F.filter("terms", lambda term: F.exists("texts", lambda text: _holds(text, term)))
+    found = texts.join(wanted, "id").select("item", "place", F.explode(held).alias("term"))
     return found.distinct()

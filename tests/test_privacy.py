@@ -49,6 +49,18 @@ def test_string_values_at_any_depth(spark):
     assert {r.doc: r.s for r in found} == {d: list(strings(json.loads(d))) for d in docs}
 
 
+def test_texts_of_a_place_are_searched_together(spark):
+    docs = spark.createDataFrame(
+        [("A", '["Ann Lee", "", "ann", "Lee", "ann lee"]'), ("B", '["ann", "lee"]'), ("B", '["ann", "lee"]'), ("C", '["", null]'), ("D", None), (None, '["x - ann"]')],
+        "key string, doc string",
+    )
+    texts = privacy.project_texts(docs)
+    assert sorted(r.item or "" for r in texts.collect()) == ["", "A", "B", "B"]
+    terms = spark.createDataFrame([("ann lee",), ("ann",), ("-",)], "term string")
+    found = {tuple(r) for r in privacy.find_terms(texts, terms).collect()}
+    assert found == {("A", "project", "ann lee"), ("A", "project", "ann"), ("B", "project", "ann"), (None, "project", "ann"), (None, "project", "-")}
+
+
 def test_audit_of_the_tables(spark):
     root = tables_dir("sf0.001")
     ctx = jobs._ctx(spark, root)
