@@ -91,3 +91,15 @@ def test_report_of_rejects_resolves_no_users(spark, scratch, monkeypatch):
     want = {("A", "A-2", "status", 2), ("A", "A-2", "updated", 2)} | {("A", "A-3", m, 5) for m in ("status", "issuetype", "created", "updated")}
     found = jobs.reject_report(spark, scratch, ["A"]).collect()
     assert sorted(map(tuple, found)) == sorted(want)
+
+
+def test_packing_keeps_no_text_of_records(spark, root, monkeypatch):
+    """Batches are the same as those of a plan that also keeps what its files will hold."""
+    plans, plan = [], jobs._plan
+    monkeypatch.setattr(jobs, "_plan", lambda *args, **cfg: plans.append(plan(*args, **cfg)) or plans[-1])
+    packed = sorted(jobs.pack_batches(spark, root, PROJECT, 20_000).collect())
+    assert plans[0].serialised.columns == ["key", "size"]
+    whole = ex.ExportPlan(plans[0].ctx, plans[0].exports, plans[0].documents)
+    whole.membership, whole.scoped = plans[0].membership, plans[0].scoped
+    assert packed and packed == sorted(whole.packed.collect())
+    assert whole.serialised.columns == ["key", "size", "json"]
